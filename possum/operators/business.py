@@ -16,7 +16,8 @@ from possum.operators.relational import (
 )
 from possum.plans.pos import PosTables
 
-ZERO_MONEY = F.lit(0).cast("decimal(27,2)")
+def zero_money():
+    return F.lit(0).cast("decimal(27,2)")
 MONEY = "decimal(27,2)"
 
 # Defaults of the parameterised questions.
@@ -192,7 +193,7 @@ def customer_lifetime_spend(pos: PosTables) -> DataFrame:
         "customer_id", "customer_name",
         F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
         F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
-        F.coalesce("total_spent", ZERO_MONEY).alias("total_spent"),
+        F.coalesce("total_spent", zero_money()).alias("total_spent"),
     )
 
 
@@ -219,7 +220,7 @@ def product_revenue_totals(pos: PosTables) -> DataFrame:
             F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
             F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
             F.coalesce("buyers", F.lit(0)).cast("bigint").alias("buyers"),
-            F.coalesce("revenue", ZERO_MONEY).alias("revenue"),
+            F.coalesce("revenue", zero_money()).alias("revenue"),
         )
     )
 
@@ -234,7 +235,7 @@ def monthly_revenue(pos: PosTables) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("orders"),
             F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
-            F.coalesce(F.sum("order_total"), ZERO_MONEY).cast(MONEY).alias("revenue"),
+            F.coalesce(F.sum("order_total"), zero_money()).cast(MONEY).alias("revenue"),
         )
     )
 
@@ -248,7 +249,7 @@ def state_daily_shipments(pos: PosTables) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("orders"),
             F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
-            F.coalesce(F.sum("order_total"), ZERO_MONEY).cast(MONEY).alias("value"),
+            F.coalesce(F.sum("order_total"), zero_money()).cast(MONEY).alias("value"),
         )
     )
 

@@ -17,7 +17,8 @@ from possum.functions.labels import full_name, order_month
 from possum.operators.relational import mailing_labels, order_months, priced_lines, product_buyer_pairs, shipped_orders
 from possum.plans.pos import PosTables
 
-ZERO_MONEY = F.lit(0).cast("decimal(27,2)")
+def zero_money():
+    return F.lit(0).cast("decimal(27,2)")
 
 
 def product_documents(pos: PosTables) -> DataFrame:
@@ -73,7 +74,7 @@ def customer_documents_keyed(pos: PosTables, summaries: DataFrame | None = None)
                 F.collect_list(
                     F.struct(
                         "order_id",
-                        F.coalesce("order_total", ZERO_MONEY).alias("Order Total"),
+                        F.coalesce("order_total", zero_money()).alias("Order Total"),
                         F.col("datePlaced").alias("Order Date"),
                         F.col("dateShipped").alias("Shipping Date"),
                         F.transform(
@@ -137,7 +138,7 @@ def delivery_manifests(pos: PosTables, summaries: DataFrame | None = None) -> Da
                         "customer_name",
                         "printed_address_1",
                         "printed_address_2",
-                        F.coalesce("order_total", ZERO_MONEY).alias("order_total"),
+                        F.coalesce("order_total", zero_money()).alias("order_total"),
                         F.transform(
                             nest_or_empty(F.col("items"),
                                           "struct<product_id:bigint,quantity:int,name:string>"),
@@ -166,7 +167,7 @@ def monthly_demand_products(pos: PosTables) -> DataFrame:
     facts = priced_lines(pos).join(orders, "order_id", "inner")
     totals = facts.groupBy("month", "product_id").agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_units_ordered"),
-        F.coalesce(F.sum("line_total"), ZERO_MONEY).alias("total_revenue"),
+        F.coalesce(F.sum("line_total"), zero_money()).alias("total_revenue"),
     )
     names = pos.customer.select(F.col("id").alias("customer_id"),
                                 full_name("firstName", "lastName").alias("customer_name"))

@@ -59,7 +59,7 @@ def read_staging(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a comma-separated feed by column position as all-text rows.
 
     One header line is skipped; fields may be double-quoted with doubled inner quotes. Empty
-    fields and the markers ``\\N`` and ``NULL`` become NULL; every other field is kept byte for
+    fields (quoted or not) and the markers ``\\N`` and ``NULL`` become NULL; every other field is kept byte for
     byte, spaces and case included. The schema is explicit, so there is no inference pass,
     and files stay splittable (no multi-line records).
     """
@@ -75,7 +75,7 @@ def read_staging(spark: SparkSession, path: str, schema) -> DataFrame:
         .csv(path)
     )
     return df.select(
-        [F.when(~F.col(f.name).isin(*NULL_MARKERS), F.col(f.name)).alias(f.name)
+        [F.when(~F.col(f.name).isin("", *NULL_MARKERS), F.col(f.name)).alias(f.name)
          for f in schema.fields]
     )
 

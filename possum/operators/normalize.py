@@ -35,29 +35,43 @@ def city_rows(stg_customers: DataFrame) -> DataFrame:
     )
 
 
-def load_city(stg_customers: DataFrame) -> DataFrame:
-    """One row per typed zip with its smallest city and state spelling and a conflict flag.
+def spellings(stg_customers: DataFrame) -> DataFrame:
+    """Distinct (zip, city, state) spellings with the number of feed rows giving each.
 
-    ``conflict`` is true when the rows of a zip name different cities or states, ignoring
-    case and accents. The aggregation is partial (map-side) and the zip domain is bounded,
-    so the shuffle stays small however many customers there are.
+    A plain hash aggregation on the exact text; it shrinks the customer feed to the few
+    spellings per zip before any case- and accent-insensitive comparison.
     """
+    return city_rows(stg_customers).groupBy("zip", "city", "state").agg(
+        F.count(F.lit(1)).alias("row_count")
+    )
 
-    def differs(c: str):
-        folded = F.collate(F.col(c), FOLDED)
-        return F.coalesce(F.min(folded) != F.max(folded), F.lit(False))
 
-    return (
-        city_rows(stg_customers)
-        .groupBy("zip")
-        .agg(
-            F.min("city").alias("city"),
-            F.min("state").alias("state"),
-            (differs("city") | differs("state")).alias("conflict"),
-        )
+def _differs(c: str):
+    folded = F.collate(F.col(c), FOLDED)
+    return F.coalesce(F.min(folded) != F.max(folded), F.lit(False))
+
+
+def fold_spellings(spelled: DataFrame) -> DataFrame:
+    """Per zip: smallest city and state spelling, conflict flag and number of feed rows."""
+    return spelled.groupBy("zip").agg(
+        F.min("city").alias("city"),
+        F.min("state").alias("state"),
+        (_differs("city") | _differs("state")).alias("conflict"),
+        F.sum("row_count").alias("row_count"),
     )
 
 
+def load_city(stg_customers: DataFrame) -> DataFrame:
+    """One row per typed zip with its smallest city and state spelling and a conflict flag.
+
+    ``conflict`` is true when the rows of a zip name different cities or states, ignoring
+    case and accents. The feed is first reduced to distinct spellings by a partial hash
+    aggregation; only those few rows reach the collation-aware comparison. The zip domain is
+    bounded, so both shuffles stay small however many customers there are.
+    """
+    return fold_spellings(spellings(stg_customers)).drop("row_count")
+
+
 def load_customer(stg_customers: DataFrame) -> DataFrame:
     """Type every customer feed row; ``phone`` is always NULL."""
     return stg_customers.select(

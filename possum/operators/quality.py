@@ -23,7 +23,7 @@ from possum.functions.cleanse import (
     is_blank,
     price_number,
 )
-from possum.operators.normalize import FOLDED, city_rows
+from possum.operators.normalize import fold_spellings, spellings
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -74,15 +74,8 @@ def key_problems(rows: DataFrame, keys: list[str], table_name: str) -> DataFrame
 
 def city_conflicts(stg_customers: DataFrame) -> DataFrame:
     """Zips whose feed rows name different places, with the number of feed rows per zip."""
-
-    def differs(c: str) -> Column:
-        folded = F.collate(F.col(c), FOLDED)
-        return F.coalesce(F.min(folded) != F.max(folded), F.lit(False))
-
     return (
-        city_rows(stg_customers)
-        .groupBy("zip")
-        .agg(F.count(F.lit(1)).alias("row_count"), (differs("city") | differs("state")).alias("conflict"))
+        fold_spellings(spellings(stg_customers))
         .filter("conflict")
         .select(
             F.lit("City").alias("table_name"),

@@ -73,14 +73,15 @@ def typed_rows(feeds: Feeds) -> dict[str, DataFrame]:
     }
 
 
-def classify(feeds: Feeds, persist: bool = False) -> dict[str, DataFrame]:
+def classify(feeds: Feeds, persist: bool = False,
+             typed: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Typed, collapsed rows of the five keyed tables, each with a ``reason`` column.
 
     ``reason`` is NULL for rows to write, else the first reason that applies: ``null_key``,
     ``duplicate_key``, ``city_conflict`` or ``missing_parent``. With ``persist`` each level
     is kept for the next one, so the cascade of parent checks is computed once.
     """
-    typed = typed_rows(feeds)
+    typed = typed_rows(feeds) if typed is None else typed
 
     def keep(df: DataFrame) -> DataFrame:
         return df.persist() if persist else df
@@ -184,40 +185,35 @@ def load_pos_tables(spark: SparkSession, feeds: Feeds, store: TableStore) -> Dat
     Writes one complete store version holding the six base tables, the quarantine table
     (rejected rows with reasons) and the validation report (key, reference and domain
     checks). Returns table_name, rows_written and rows_quarantined per base table.
+
+    The typed rows and each level of the classification are persisted for the length of the
+    job, so the parsing and the parent cascade run once for all eight outputs; lost blocks are
+    recomputed from the feeds.
     """
-    classified = classify(feeds, persist=True)
+    typed = {name: df.persist() for name, df in typed_rows(feeds).items()}
+    classified = classify(feeds, persist=True, typed=typed)
     try:
         tables = written(classified, spark).as_dict()
-        quarantine = quarantined(classified)
-        typed = typed_rows(feeds)
-        validation = validation_report(feeds, typed)
-        version = store.publish(
-            {**tables, "Quarantine": quarantine, "Validation": validation},
+        store.publish(
+            {**tables, "Quarantine": quarantined(classified),
+             "Validation": validation_report(feeds, typed)},
             info={"kind": "pos_tables"},
         )
+        counts = [
+            df.groupBy(F.lit(name).alias("table_name")).agg(
+                F.count(F.when(F.col("reason").isNull(), 1)).alias("rows_written"),
+                F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rows_quarantined"),
+            )
+            for name, df in classified.items()
+        ]
+        rows = reduce(lambda a, b: a.unionByName(b), counts).collect()
     finally:
-        for df in classified.values():
+        for df in list(classified.values()) + list(typed.values()):
             df.unpersist()
-    latest = store.latest()
-    assert latest is not None and latest["version"] == version
-    written_back = read_pos_tables(store, latest).as_dict()
-    counts = [
-        written_back[name].agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(name).alias("table_name"), F.col("n").alias("rows_written")
-        )
-        for name in TABLE_ORDER
-    ]
-    per_table = reduce(lambda a, b: a.unionByName(b), counts)
-    rejected = (
-        store.read("Quarantine", version=latest)
-        .groupBy("table_name")
-        .agg(F.count(F.lit(1)).alias("rows_quarantined"))
-    )
-    return (
-        per_table.join(rejected, "table_name", "left")
-        .select("table_name", "rows_written",
-                F.coalesce("rows_quarantined", F.lit(0)).cast("bigint").alias("rows_quarantined"))
-    )
+    found = {r["table_name"]: (r["rows_written"], r["rows_quarantined"]) for r in rows}
+    result = [(name, *found.get(name, (0, 0))) for name in TABLE_ORDER]
+    return spark.createDataFrame(
+        result, "table_name string, rows_written bigint, rows_quarantined bigint")
 
 
 def validation_report(feeds: Feeds, typed: dict[str, DataFrame]) -> DataFrame:

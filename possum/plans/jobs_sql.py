@@ -454,3 +454,36 @@ SELECT p.id, p.name,
        p.availableQuantity
 FROM prod_w p
 """)
+
+# Nested documents, as DuckDB lists of structs.
+_ITEMS = """(SELECT list({'Product ID': l.product_id, 'Quantity': l.quantity, 'Product Name': p.name}
+                  ORDER BY l.product_id)
+            FROM line_w l JOIN prod_w p ON p.id = l.product_id WHERE l.order_id = o.id)"""
+CUSTOMER_DOCUMENTS_SQL = _pos(f"""
+SELECT lb.customer_name, lb.printed_address_1, lb.printed_address_2,
+       (SELECT list({{'Order Total': CAST(t.order_total AS DECIMAL(27,2)), 'Order Date': o.datePlaced,
+                     'Shipping Date': o.dateShipped, 'Items': coalesce({_ITEMS}, [])}} ORDER BY o.id)
+        FROM ord_w o JOIN totals t ON t.order_id = o.id WHERE o.customer_id = lb.customer_id) AS Orders
+FROM labels lb
+""")
+PRODUCT_DOCUMENTS_SQL = _pos("""
+SELECT p.id AS ProductID, p.currentPrice, p.name AS productName,
+       (SELECT list({'CustomerID': b.customer_id, 'Customer Name': b.customer_name} ORDER BY b.customer_id)
+        FROM (SELECT DISTINCT o.customer_id, c.firstName || ' ' || c.lastName AS customer_name
+              FROM line_w l JOIN ord_w o ON o.id = l.order_id JOIN cust_w c ON c.id = o.customer_id
+              WHERE l.product_id = p.id) b) AS customers
+FROM prod_w p
+""")
+DELIVERY_MANIFESTS_SQL = _pos("""
+SELECT g.shipping_date, g.state,
+       (SELECT list({'OrderID': s.order_id, 'customer_name': lb.customer_name,
+                     'printed_address_1': lb.printed_address_1, 'printed_address_2': lb.printed_address_2,
+                     'order_total': CAST(t.order_total AS DECIMAL(27,2)),
+                     'items': coalesce((SELECT list({'ProductID': l.product_id, 'productName': p.name,
+                                                     'quantity': l.quantity} ORDER BY l.product_id)
+                                        FROM line_w l JOIN prod_w p ON p.id = l.product_id
+                                        WHERE l.order_id = s.order_id), [])} ORDER BY s.order_id)
+        FROM shipped s JOIN labels lb ON lb.customer_id = s.customer_id JOIN totals t ON t.order_id = s.order_id
+        WHERE s.shipping_date = g.shipping_date AND s.state IS NOT DISTINCT FROM g.state) AS orders
+FROM (SELECT DISTINCT shipping_date, state FROM shipped) g
+""")

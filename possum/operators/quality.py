@@ -195,12 +195,13 @@ def check_domains(feeds) -> DataFrame:
 def classify_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Collapse identical rows and mark keys that are NULL or on different rows.
 
-    Adds ``reason``: ``null_key``, ``duplicate_key`` or NULL. Rows are hash-partitioned by the
-    key once; the distinct and the per-key count both reuse that partitioning.
+    Adds ``reason``: ``null_key``, ``duplicate_key`` or NULL. The distinct is a partial
+    aggregation, so copies of one row collapse map-side before any shuffle; the per-key count
+    then sees only the distinct variants of a key, however many copies a hot key had.
     """
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     nulls = rows.filter(any_null).distinct().withColumn("reason", F.lit("null_key"))
-    keyed = rows.filter(~any_null).repartition(*keys).distinct()
+    keyed = rows.filter(~any_null).distinct()
     per_key = Window.partitionBy(*keys)
     marked = keyed.withColumn(
         "reason",

@@ -52,10 +52,11 @@ def read_collection(spark: SparkSession, store: TableStore, name: str,
 
 
 def collection_counts(spark: SparkSession, store: TableStore, version: dict | None = None) -> DataFrame:
-    """Number of documents of each published collection of a version."""
+    """Number of documents of each published collection of a version (one per line of the
+    exported files, counted without parsing them)."""
     version = version or store.latest()
     frames = [
-        read_collection(spark, store, name, version)
+        spark.read.text(store.location(name, version))
         .agg(F.count(F.lit(1)).alias("documents"))
         .select(F.lit(name).alias("collection"), "documents")
         for name in COLLECTION_ORDER

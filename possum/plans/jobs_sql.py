@@ -461,17 +461,17 @@ _ITEMS = """(SELECT list({'Product ID': l.product_id, 'Quantity': l.quantity, 'P
             FROM line_w l JOIN prod_w p ON p.id = l.product_id WHERE l.order_id = o.id)"""
 CUSTOMER_DOCUMENTS_SQL = _pos(f"""
 SELECT lb.customer_name, lb.printed_address_1, lb.printed_address_2,
-       (SELECT list({{'Order Total': CAST(t.order_total AS DECIMAL(27,2)), 'Order Date': o.datePlaced,
+       coalesce((SELECT list({{'Order Total': CAST(t.order_total AS DECIMAL(27,2)), 'Order Date': o.datePlaced,
                      'Shipping Date': o.dateShipped, 'Items': coalesce({_ITEMS}, [])}} ORDER BY o.id)
-        FROM ord_w o JOIN totals t ON t.order_id = o.id WHERE o.customer_id = lb.customer_id) AS Orders
+        FROM ord_w o JOIN totals t ON t.order_id = o.id WHERE o.customer_id = lb.customer_id), []) AS Orders
 FROM labels lb
 """)
 PRODUCT_DOCUMENTS_SQL = _pos("""
 SELECT p.id AS ProductID, p.currentPrice, p.name AS productName,
-       (SELECT list({'CustomerID': b.customer_id, 'Customer Name': b.customer_name} ORDER BY b.customer_id)
+       coalesce((SELECT list({'CustomerID': b.customer_id, 'Customer Name': b.customer_name} ORDER BY b.customer_id)
         FROM (SELECT DISTINCT o.customer_id, c.firstName || ' ' || c.lastName AS customer_name
               FROM line_w l JOIN ord_w o ON o.id = l.order_id JOIN cust_w c ON c.id = o.customer_id
-              WHERE l.product_id = p.id) b) AS customers
+              WHERE l.product_id = p.id) b), []) AS customers
 FROM prod_w p
 """)
 DELIVERY_MANIFESTS_SQL = _pos("""

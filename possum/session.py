@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # At large scale: many shuffle partitions, which AQE coalesces to about this size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
 }
 
 
@@ -27,9 +30,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def work_root(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of a writing job.
 
-    Every run gets its own folder, so a job never has to clear what another run left.
+    Every run gets its own folder, so a job never has to clear what another run left. A
+    single-machine (``local``) session without a checkpoint folder gets a temporary one, since
+    there every task sees the same disk; any other session must name a shared folder.
     """
     base = checkpoint_dir(spark)
+    if not base and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="possum-"))
+        base = checkpoint_dir(spark)
     if not base:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir (or "

@@ -10,25 +10,13 @@ from possum.sources.feeds import read_change_feed
 from tests.compare import diff, duckdb_rows
 
 
-def _empty_as_list(rows, column):
-    # DuckDB gives NULL where a correlated list has no rows; the documents give [].
-    out = []
-    for r in rows:
-        r = list(r)
-        if r[column] is None:
-            r[column] = []
-        out.append(tuple(r))
-    return out
-
-
-@pytest.mark.parametrize("name,array_column", [("customer_documents", 3), ("product_documents", 3),
-                                               ("delivery_manifests", 2)])
-def test_documents_match_nested_sql(spark, sf_small, name, array_column):
+@pytest.mark.parametrize("name", ["customer_documents", "product_documents", "delivery_manifests"])
+def test_documents_match_nested_sql(spark, sf_small, name):
     df = getattr(jobs, name)(spark, sf_small)
     rows = df.collect()
     cols, expected = duckdb_rows(sf_small, getattr(jobs_sql, f"{name.upper()}_SQL"))
     assert cols == df.columns
-    assert diff(rows, _empty_as_list(expected, array_column)) == ""
+    assert diff(rows, expected) == ""
 
 
 def test_json_round_trip_is_lossless(spark, sf_small):

@@ -345,3 +345,15 @@ def incremental_customer_documents(spark, feed_dir):
     feed = read_change_feed(spark, feed_dir, "line_changes")
     store = TableStore(spark, work_root(spark, "customers"))
     return collections.update_customer_documents(spark, pos, feed, store)
+
+
+def rejected_line_changes(spark, feed_dir):
+    """Line changes the merge does not apply, with the reason for each."""
+    return changes.rejected_line_changes(
+        pos_tables(spark, feed_dir), read_change_feed(spark, feed_dir, "line_changes"))
+
+
+def validation_report(spark, feed_dir):
+    """Key, reference and domain findings of the nightly load, as the load stores them."""
+    feeds = read_feed_tables(spark, feed_dir)
+    return pos_plan.validation_report(feeds, pos_plan.typed_rows(feeds))

@@ -153,3 +153,11 @@ def test_price_merge_skips_merged_changes(spark, sf_small):
     assert {r.id: r.currentPrice for r in again.collect()} == first
     log = store.read("PriceHistory", schemas.PRICE_HISTORY)
     assert log.count() == log.select("id").distinct().count() == ops.capture_price_history(feed).count()
+
+
+def test_validation_report_holds_the_checks(spark, sf_small):
+    report = jobs.validation_report(spark, sf_small)
+    counts = {r["check"]: r["n"] for r in report.groupBy("check").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert counts["primary_key"] == jobs.check_primary_keys(spark, sf_small).count()
+    assert counts["foreign_key"] == jobs.check_foreign_keys(spark, sf_small).count()
+    assert counts["domain"] == jobs.check_domains(spark, sf_small).count()

@@ -13,7 +13,7 @@ from possum.operators.changes import LineMerge, apply_line_changes
 from possum.operators.relational import product_buyers_view
 from possum.plans.pos import PosTables
 from possum.sources.json_lines import export_json_lines, import_json_lines
-from possum.sources.versions import TableStore
+from possum.sources.versions import TableStore, write_all
 
 COLLECTION_ORDER = ("Products", "Customers", "Custom1", "Custom2")
 
@@ -37,11 +37,9 @@ def publish_collections(collections: dict[str, DataFrame], store: TableStore,
                         info: dict | None = None, version: int | None = None) -> int:
     """Export every collection as JSON Lines into one new version and publish them together."""
     version, attempt = store.begin(version)
-    locations = {}
-    for name, docs in collections.items():
-        target = store.path(name, version, attempt)
-        export_json_lines(docs, target)
-        locations[name] = target
+    locations = {name: store.path(name, version, attempt) for name in collections}
+    write_all({locations[name]: (lambda d=docs, t=locations[name]: export_json_lines(d, t))
+               for name, docs in collections.items()})
     return store.commit(version, attempt, locations, info)
 
 
@@ -73,6 +71,7 @@ def refresh_collections(spark: SparkSession, pos: PosTables, store: TableStore,
     """
     summaries = documents.order_summaries(pos).persist()
     try:
+        summaries.count()  # materialize once before the concurrent exports share it
         published = publish_collections(build_collections(pos, summaries), store, info, version)
     finally:
         summaries.unpersist()

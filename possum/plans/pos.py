@@ -193,12 +193,7 @@ def load_pos_tables(spark: SparkSession, feeds: Feeds, store: TableStore) -> Dat
     typed = {name: df.persist() for name, df in typed_rows(feeds).items()}
     classified = classify(feeds, persist=True, typed=typed)
     try:
-        tables = written(classified, spark).as_dict()
-        store.publish(
-            {**tables, "Quarantine": quarantined(classified),
-             "Validation": validation_report(feeds, typed)},
-            info={"kind": "pos_tables"},
-        )
+        # One job materializes every persisted level; the writes then run concurrently.
         counts = [
             df.groupBy(F.lit(name).alias("table_name")).agg(
                 F.count(F.when(F.col("reason").isNull(), 1)).alias("rows_written"),
@@ -207,6 +202,12 @@ def load_pos_tables(spark: SparkSession, feeds: Feeds, store: TableStore) -> Dat
             for name, df in classified.items()
         ]
         rows = reduce(lambda a, b: a.unionByName(b), counts).collect()
+        tables = written(classified, spark).as_dict()
+        store.publish(
+            {**tables, "Quarantine": quarantined(classified),
+             "Validation": validation_report(feeds, typed)},
+            info={"kind": "pos_tables"},
+        )
     finally:
         for df in list(classified.values()) + list(typed.values()):
             df.unpersist()

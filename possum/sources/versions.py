@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -106,10 +107,10 @@ class TableStore:
         """
         version, attempt = self.begin(version)
         locations = dict(carry or {})
-        for name, df in tables.items():
-            target = self.path(name, version, attempt)
-            df.write.mode("errorifexists").parquet(target)
-            locations[name] = target
+        targets = {name: self.path(name, version, attempt) for name in tables}
+        write_all({targets[name]: (lambda df=df, t=targets[name]: df.write.mode("errorifexists").parquet(t))
+                   for name, df in tables.items()})
+        locations.update(targets)
         return self.commit(version, attempt, locations, info)
 
     def location(self, table: str, version: dict | None = None) -> str | list[str]:
@@ -142,3 +143,16 @@ class TableStore:
         target = self.path(table, version, attempt)
         rows.write.mode("errorifexists").parquet(target)
         return before + [target]
+
+
+def write_all(writes: dict[str, callable]) -> None:
+    """Run independent write jobs concurrently, so that small tables do not leave the cluster
+    idle while they run one after another. Any failure is raised after all have finished."""
+    if len(writes) <= 1:
+        for run in writes.values():
+            run()
+        return
+    with ThreadPoolExecutor(max_workers=min(8, len(writes))) as pool:
+        futures = [pool.submit(run) for run in writes.values()]
+    for f in futures:
+        f.result()

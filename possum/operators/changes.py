@@ -237,3 +237,26 @@ def price_change_summary(log: DataFrame) -> DataFrame:
         F.max("ts").alias("last_ts"),
         F.max_by("newPrice", "id").alias("last_price"),
     )
+
+
+def saves_from_new_prices(product: DataFrame, saves: DataFrame) -> DataFrame:
+    """Price saves with ``oldPrice`` filled in, for feeds that carry only the new price.
+
+    The old price of a save is the new price of the product's previous save (by change
+    number); the first save of a product takes the stored catalog price. The first save is
+    found by its row number, not by a NULL previous value, because NULL is a valid price.
+    The window is partitioned by product and ordered by change number.
+    """
+    saves = distinct_changes(saves)
+    order = Window.partitionBy("product_id").orderBy("seq")
+    catalog = product.select(F.col("id").alias("product_id"), F.col("currentPrice").alias("_catalog"))
+    return (
+        saves.withColumn("_n", F.row_number().over(order))
+        .withColumn("_previous", F.lag("newPrice").over(order))
+        .join(catalog, "product_id", "left")
+        .select(
+            "seq", "ts", "product_id",
+            F.when(F.col("_n") == 1, F.col("_catalog")).otherwise(F.col("_previous")).alias("oldPrice"),
+            "newPrice",
+        )
+    )

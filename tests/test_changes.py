@@ -161,3 +161,19 @@ def test_validation_report_holds_the_checks(spark, sf_small):
     assert counts["primary_key"] == jobs.check_primary_keys(spark, sf_small).count()
     assert counts["foreign_key"] == jobs.check_foreign_keys(spark, sf_small).count()
     assert counts["domain"] == jobs.check_domains(spark, sf_small).count()
+
+
+def test_old_prices_derived_from_new_prices(spark):
+    ts = dt.datetime(2025, 1, 1)
+    d = Decimal
+    saves = spark.createDataFrame(
+        [(1, ts, 3, None, d("240.00")), (2, ts, 3, None, None), (3, ts, 3, None, None),
+         (4, ts, 3, None, d("260.00")), (5, ts, 4, None, d("8.00")), (2, ts, 3, None, None)],
+        schemas.PRICE_UPDATES)
+    product = spark.createDataFrame([(3, "Rug", d("250.00"), 0), (4, "Desk", None, 1)], schemas.PRODUCT)
+    derived = ops.saves_from_new_prices(product, saves.drop("oldPrice"))
+    got = sorted((r.seq, r.oldPrice, r.newPrice) for r in derived.collect())
+    assert got == [(1, d("250.00"), d("240.00")), (2, d("240.00"), None), (3, None, None),
+                   (4, None, d("260.00")), (5, None, d("8.00"))]
+    log = sorted(r.id for r in ops.capture_price_history(derived).collect())
+    assert log == [1, 2, 4, 5]

@@ -150,3 +150,16 @@ def test_buyer_refresh_sequence(spark, pos):
         current, feed = step([change], merged, current, ops.refresh_buyers_on_delete)
         assert {r.productName: r.customers for r in current.collect()}["Desk"] == want
         merged = merged.with_orderline(rows_of(ops.apply_line_changes(merged, feed).orderline, schemas.ORDERLINE))
+
+
+def test_path_projection(pos):
+    from possum.operators import nested
+
+    docs = documents.customer_documents(pos)
+    out = nested.project_paths(docs, {"name": "customer_name", "totals": "Orders.Order Total",
+                                      "products": "Orders.Items.Product Name"})
+    ben = [r for r in out.collect() if r.name == "Ben Reyes"][0]
+    assert ben.totals == [D("9019.99"), D("0.00")]
+    assert ben.products == ["Desk", "Lamp"]
+    first = nested.first_n(out.select("name"), 2, [F.col("name").asc_nulls_last()]).collect()
+    assert [r.name for r in first] == ["Ada Stone", "Ben Reyes"]

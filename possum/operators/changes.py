@@ -111,51 +111,61 @@ def apply_line_changes(pos: PosTables, changes: DataFrame) -> LineMerge:
     return LineMerge(orderline=orderline, touched=touched)
 
 
+def previous_ops(changes: DataFrame, chunk: int = 1 << 16) -> DataFrame:
+    """Adds ``previous_op``: the op of the pair's previous change by change number (NULL for
+    its first change).
+
+    A plain window over each pair would put a pair with a huge number of changes into one
+    task. Instead the changes are cut into chunks of ``chunk`` consecutive change numbers: a
+    window over (pair, chunk) gives the previous op inside a chunk, and a second, much smaller
+    window over each pair's per-chunk last ops carries the op across chunk boundaries.
+    """
+    chunked = changes.withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk)))
+    inside = Window.partitionBy(*PAIR, "_chunk").orderBy("seq")
+    local = chunked.withColumn("_prev", F.lag("op").over(inside))
+    across = Window.partitionBy(*PAIR).orderBy("_chunk")
+    carried = (
+        chunked.groupBy(*PAIR, "_chunk")
+        .agg(F.max_by("op", "seq").alias("_last"))
+        .withColumn("_carry", F.lag("_last").over(across))
+        .select(*PAIR, "_chunk", "_carry")
+    )
+    return local.join(carried, [*PAIR, "_chunk"], "inner").withColumn(
+        "previous_op", F.coalesce(F.col("_prev"), F.col("_carry"))
+    ).drop("_chunk", "_prev", "_carry")
+
+
 def rejected_line_changes(pos: PosTables, changes: DataFrame) -> DataFrame:
     """Every change that the merge does not apply, with its reason.
 
     Reasons: ``order_missing`` / ``product_missing`` (insert of a line whose parent does not
     exist), ``line_exists`` (insert of a line already present) and ``line_missing`` (delete of
-    a line that is not there). The per-pair replay of the change order uses a window
-    partitioned by pair, ordered by change number.
+    a line that is not there). For a pair whose order and product exist, the line is present
+    right after any insert and absent right after any delete, so its state before a change
+    follows from the previous change alone (or from Orderline for the pair's first change).
     """
     changes = distinct_changes(changes)
     orders = pos.order.select(F.col("id").alias("order_id"), F.lit(True).alias("_order"))
     products = pos.product.select(F.col("id").alias("product_id"), F.lit(True).alias("_product"))
     lines = pos.orderline.select(*PAIR, F.lit(True).alias("_present"))
     facts = (
-        changes.join(orders, "order_id", "left")
+        previous_ops(changes)
+        .join(orders, "order_id", "left")
         .join(products, "product_id", "left")
         .join(lines, PAIR, "left")
     )
-    before = Window.partitionBy(*PAIR).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     is_insert = F.col("op") == "insert"
     valid = F.col("_order").isNotNull() & F.col("_product").isNotNull()
-    # Running state: inserts seen so far, and inserts seen at the last delete before a change.
-    steps = facts.withColumn(
-        "ins_before", F.coalesce(F.sum(is_insert.cast("int")).over(before), F.lit(0))
-    ).withColumn(
-        "del_before", F.max(F.when(~is_insert, F.col("seq"))).over(before)
-    )
-    at_last_delete = Window.partitionBy(*PAIR).orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, -1)
-    steps = steps.withColumn(
-        "ins_at_delete",
-        F.max(F.when(~is_insert, F.col("ins_before"))).over(at_last_delete),
-    )
-    # A line exists before a change when (after the last earlier delete, or from the start when
-    # there was none) it existed initially or an insert came since.
-    since = F.col("ins_before") - F.coalesce(F.col("ins_at_delete"), F.lit(0))
-    exists = F.when(F.col("del_before").isNotNull(), since > 0).otherwise(
-        F.col("_present").isNotNull() | (F.col("ins_before") > 0))
-    exists = valid & exists
+    before = F.when(F.col("previous_op").isNull(), F.col("_present").isNotNull()).otherwise(
+        F.col("previous_op") == "insert")
+    exists = valid & before
     reason = (
         F.when(is_insert & F.col("_order").isNull(), "order_missing")
         .when(is_insert & F.col("_product").isNull(), "product_missing")
         .when(is_insert & exists, "line_exists")
         .when(~is_insert & ~exists, "line_missing")
     )
-    return steps.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
+    return facts.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
         "seq", "ts", "op", *PAIR, "quantity", "reason")
 
 

@@ -177,3 +177,12 @@ def test_old_prices_derived_from_new_prices(spark):
                    (4, None, d("260.00")), (5, None, d("8.00"))]
     log = sorted(r.id for r in ops.capture_price_history(derived).collect())
     assert log == [1, 2, 4, 5]
+
+
+def test_previous_op_across_chunks(spark):
+    rows = [(s, "insert" if s % 3 else "delete", 1, 1, 1) for s in range(1, 40)] + [(5, "insert", 2, 2, 1)]
+    got = {r.seq: r.previous_op for r in ops.previous_ops(_feed(spark, rows), chunk=4).collect()
+           if r.order_id == 1}
+    ordered = sorted(r for r in rows if r[2] == 1)
+    want = {ordered[i][0]: (ordered[i - 1][1] if i else None) for i in range(len(ordered))}
+    assert got == want

@@ -196,9 +196,10 @@ def product_buyer_pairs_with_entries(pos: PosTables, lines: DataFrame | None = N
 
 
 def buyers_strings(product: DataFrame, entries: DataFrame) -> DataFrame:
-    """Fold buyer entries per product into the view's string and attach it to ``product``."""
+    """Fold buyer entries (one row per distinct product and customer) per product into the
+    view's string and attach it to ``product``."""
     folded = entries.groupBy("product_id").agg(
-        ordered_string_agg("customer_id", "entry").alias("customers")
+        ordered_string_agg("customer_id", "entry", rows_distinct=True).alias("customers")
     )
     return product.select(F.col("id").alias("productID"), F.col("name").alias("productName")).join(
         folded.withColumnRenamed("product_id", "productID"), "productID", "left"

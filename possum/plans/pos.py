@@ -183,8 +183,9 @@ def load_pos_tables(spark: SparkSession, feeds: Feeds, store: TableStore) -> Dat
     """Nightly load: type, validate and quarantine the feeds, then replace the base tables.
 
     Writes one complete store version holding the six base tables, the quarantine table
-    (rejected rows with reasons) and the validation report (key, reference and domain
-    checks). Returns table_name, rows_written and rows_quarantined per base table.
+    (rejected rows with reasons), the validation report (key, reference and domain checks)
+    and the product-buyers snapshot. Returns table_name, rows_written and rows_quarantined
+    per base table.
 
     The typed rows and each level of the classification are persisted for the length of the
     job, so the parsing and the parent cascade run once for all eight outputs; lost blocks are
@@ -202,10 +203,13 @@ def load_pos_tables(spark: SparkSession, feeds: Feeds, store: TableStore) -> Dat
             for name, df in classified.items()
         ]
         rows = reduce(lambda a, b: a.unionByName(b), counts).collect()
-        tables = written(classified, spark).as_dict()
+        from possum.operators.relational import product_buyers_view
+
+        loaded = written(classified, spark)
         store.publish(
-            {**tables, "Quarantine": quarantined(classified),
-             "Validation": validation_report(feeds, typed)},
+            {**loaded.as_dict(), "Quarantine": quarantined(classified),
+             "Validation": validation_report(feeds, typed),
+             "ProductBuyers": product_buyers_view(loaded).sortWithinPartitions("productID")},
             info={"kind": "pos_tables"},
         )
     finally:

@@ -1,4 +1,4 @@
-"""Array helpers for nested documents: ordered folds and array sums."""
+"""Array helpers for nested documents: empty-array defaults and ordered string folds."""
 
 from __future__ import annotations
 
@@ -6,17 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def sorted_by_first_field(collected: Column, keep: list[str] | None = None) -> Column:
-    """Sort an array of structs by its first field (a hidden ordering key) and drop it.
-
-    ``keep`` lists the fields to keep, in order; by default all fields but the first.
-    """
-    ordered = F.array_sort(collected)
-    if keep is None:
-        return ordered
-    return F.transform(ordered, lambda x: F.struct(*[x[k].alias(k) for k in keep]))
-
-
 def nest_or_empty(c: Column, element_type: str) -> Column:
     """An array column that is ``[]`` (never NULL) for parents without children."""
     return F.coalesce(c, F.array().cast(f"array<{element_type}>"))
@@ -32,11 +21,3 @@ def ordered_string_agg(key: Column | str, value: Column | str, sep: str = ", ",
     collect = F.collect_list if rows_distinct else F.collect_set
     pairs = F.array_sort(collect(F.when(v.isNotNull(), F.struct(k.alias("k"), v.alias("v")))))
     return F.coalesce(F.array_join(F.transform(pairs, lambda x: x["v"]), sep), F.lit(""))
-
-
-def sum_field(arr: Column, field: str, result_type: str) -> Column:
-    """Sum of one field over an array of structs; NULL elements count as 0, [] gives 0."""
-    zero = F.lit(0).cast(result_type)
-    return F.aggregate(
-        arr, zero, lambda acc, x: (acc + F.coalesce(x[field], zero)).cast(result_type)
-    )

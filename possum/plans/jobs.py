@@ -284,7 +284,7 @@ def json_round_trip(spark, feed_dir):
     return collections.json_round_trip(spark, docs, target, schemas.CUSTOMER_DOCUMENT)
 
 
-def _copy_store(spark: SparkSession, feed_dir: str, purpose: str) -> TableStore:
+def fork_store(spark: SparkSession, feed_dir: str, purpose: str) -> TableStore:
     """A fresh store whose first version points at the loaded base tables."""
     source = pos_store(spark, feed_dir)
     first = source.versions()[0]
@@ -299,7 +299,7 @@ def net_line_changes(spark, feed_dir):
 
 
 def apply_line_changes(spark, feed_dir):
-    store = _copy_store(spark, feed_dir, "orderline")
+    store = fork_store(spark, feed_dir, "orderline")
     return maintain.merge_line_changes(spark, store, read_change_feed(spark, feed_dir, "line_changes"))
 
 
@@ -318,7 +318,7 @@ def price_change_summary(spark, feed_dir):
 
 
 def apply_price_updates(spark, feed_dir):
-    store = _copy_store(spark, feed_dir, "prices")
+    store = fork_store(spark, feed_dir, "prices")
     return maintain.merge_price_updates(spark, store, read_change_feed(spark, feed_dir, "price_updates"))
 
 

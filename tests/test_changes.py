@@ -145,7 +145,7 @@ def test_price_log_is_null_safe(spark):
 
 def test_price_merge_skips_merged_changes(spark, sf_small):
     first = {r.id: r.currentPrice for r in jobs.apply_price_updates(spark, sf_small).collect()}
-    store = jobs._copy_store(spark, sf_small, "prices-twice")
+    store = jobs.fork_store(spark, sf_small, "prices-twice")
     from possum.plans import maintain
     feed = read_change_feed(spark, sf_small, "price_updates")
     maintain.merge_price_updates(spark, store, feed)

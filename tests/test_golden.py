@@ -163,3 +163,13 @@ def test_path_projection(pos):
     assert ben.products == ["Desk", "Lamp"]
     first = nested.first_n(out.select("name"), 2, [F.col("name").asc_nulls_last()]).collect()
     assert [r.name for r in first] == ["Ada Stone", "Ben Reyes"]
+
+
+def test_regex_and_equality_filters(pos):
+    from possum.operators import nested
+
+    docs = documents.customer_documents(pos)
+    assert nested.filter_regex(docs, "printed_address_2", r"NY\s+0050").count() == 2
+    assert nested.filter_equal(docs, "customer_name", "Eli Park").count() == 1
+    unwound = nested.unwind(docs.select("customer_name", "Orders"), "Orders", "o")
+    assert unwound.count() == 5  # Eli Park has no orders and vanishes

@@ -172,4 +172,4 @@ def test_regex_and_equality_filters(pos):
     assert nested.filter_regex(docs, "printed_address_2", r"NY\s+0050").count() == 2
     assert nested.filter_equal(docs, "customer_name", "Eli Park").count() == 1
     unwound = nested.unwind(docs.select("customer_name", "Orders"), "Orders", "o")
-    assert unwound.count() == 5  # Eli Park has no orders and vanishes
+    assert unwound.count() == 6  # six orders; Eli Park has none and vanishes

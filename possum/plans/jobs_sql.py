@@ -487,3 +487,149 @@ SELECT g.shipping_date, g.state,
         WHERE s.shipping_date = g.shipping_date AND s.state IS NOT DISTINCT FROM g.state) AS orders
 FROM (SELECT DISTINCT shipping_date, state FROM shipped) g
 """)
+JSON_ROUND_TRIP_SQL = CUSTOMER_DOCUMENTS_SQL
+
+SUSPICIOUS_ORDERS_SQL = _pos("""
+SELECT lb.customer_name,
+       (SELECT list(CAST(t.order_total AS DECIMAL(27,2)) ORDER BY o.id)
+        FROM ord_w o JOIN totals t ON t.order_id = o.id WHERE o.customer_id = lb.customer_id) AS order_totals
+FROM labels lb
+WHERE EXISTS (SELECT 1 FROM ord_w o JOIN totals t ON t.order_id = o.id
+              WHERE o.customer_id = lb.customer_id AND t.order_total > 9000)
+""")
+STATE_MANIFESTS_SQL = _pos("""
+SELECT g.shipping_date, g.state,
+       (SELECT list(lb.customer_name ORDER BY s.order_id)
+        FROM shipped s JOIN labels lb ON lb.customer_id = s.customer_id
+        WHERE s.shipping_date = g.shipping_date AND s.state = g.state) AS recipients
+FROM (SELECT DISTINCT shipping_date, state FROM shipped WHERE state = 'TX') g
+ORDER BY g.shipping_date LIMIT 10
+""")
+RECALL_BY_PRODUCT_SQL = f"""
+SELECT ProductID, customers FROM ({PRODUCT_DOCUMENTS_SQL})
+WHERE productName = 'Everyday Canvas Market Tote'
+"""
+MONTHLY_DEMAND_SQL = _pos("""
+, facts AS (
+  SELECT strftime(o.datePlaced, '%Y-%m') AS month, x.product_id, o.customer_id, o.id AS order_id,
+         o.datePlaced, x.quantity, x.line_total
+  FROM priced x JOIN ord_w o ON o.id = x.order_id WHERE o.datePlaced IS NOT NULL),
+per_customer AS (
+  SELECT f.month, f.product_id, f.customer_id, c.firstName || ' ' || c.lastName AS customer_name,
+         list({'OrderID': f.order_id, 'Order Date': f.datePlaced, 'Quantity': f.quantity,
+               'Line Total': f.line_total} ORDER BY f.order_id) AS orders
+  FROM facts f JOIN cust_w c ON c.id = f.customer_id GROUP BY ALL),
+per_product AS (
+  SELECT f.month, f.product_id, p.name AS productName,
+         CAST(coalesce(sum(f.quantity), 0) AS BIGINT) AS total_units_ordered,
+         CAST(coalesce(sum(f.line_total), 0) AS DECIMAL(27,2)) AS total_revenue
+  FROM facts f JOIN prod_w p ON p.id = f.product_id GROUP BY ALL),
+products AS (
+  SELECT pp.month, list({'ProductID': pp.product_id, 'productName': pp.productName,
+                         'total_units_ordered': pp.total_units_ordered, 'total_revenue': pp.total_revenue,
+                         'customers': coalesce((SELECT list({'CustomerID': pc.customer_id,
+                                                             'customer_name': pc.customer_name,
+                                                             'orders': pc.orders} ORDER BY pc.customer_id)
+                                                FROM per_customer pc
+                                                WHERE pc.month = pp.month AND pc.product_id = pp.product_id), [])}
+                        ORDER BY pp.product_id) AS products
+  FROM per_product pp GROUP BY pp.month)
+SELECT m.month, coalesce(p.products, []) AS products
+FROM (SELECT DISTINCT strftime(datePlaced, '%Y-%m') AS month FROM ord_w WHERE datePlaced IS NOT NULL) m
+LEFT JOIN products p ON p.month = m.month
+""")
+
+# Order lines after the change feed: a pair whose order and product exist ends present when
+# its last change is an insert; its quantity is that of the insert that re-created it (the
+# first insert after its last delete), or the stored quantity when it was never deleted.
+_FINAL_LINES = f"""
+line_w AS (
+  WITH ch AS (SELECT DISTINCT * FROM line_changes),
+  per_pair AS (
+    SELECT order_id, product_id, max(seq) FILTER (WHERE op = 'delete') AS last_delete,
+           arg_max(op, seq) AS last_op
+    FROM ch GROUP BY order_id, product_id),
+  reinsert AS (
+    SELECT c.order_id, c.product_id, arg_min({{'q': c.quantity}}, c.seq).q AS quantity
+    FROM ch c JOIN per_pair p USING (order_id, product_id)
+    WHERE c.op = 'insert' AND (p.last_delete IS NULL OR c.seq > p.last_delete)
+    GROUP BY c.order_id, c.product_id)
+  SELECT l.* FROM line_w0 l
+  WHERE NOT EXISTS (SELECT 1 FROM per_pair p WHERE p.order_id = l.order_id AND p.product_id = l.product_id)
+  UNION ALL
+  SELECT p.order_id, p.product_id,
+         CASE WHEN p.last_delete IS NULL AND l.order_id IS NOT NULL THEN l.quantity ELSE r.quantity END
+  FROM per_pair p LEFT JOIN line_w0 l USING (order_id, product_id) LEFT JOIN reinsert r USING (order_id, product_id)
+  WHERE p.last_op = 'insert' AND p.order_id IN (SELECT id FROM ord_w) AND p.product_id IN (SELECT id FROM prod_w)
+),
+"""
+
+
+def _after_changes(sql: str) -> str:
+    """The same query over the order lines as they stand after the line change feed."""
+    head, sep, tail = sql.partition("priced AS (")
+    head = head.replace("line_w AS (", "line_w0 AS (", 1)
+    return head + _FINAL_LINES + sep + tail
+
+
+APPLY_LINE_CHANGES_SQL = _after_changes(_pos("SELECT order_id, product_id, quantity FROM line_w"))
+INCREMENTAL_CUSTOMER_DOCUMENTS_SQL = _after_changes(CUSTOMER_DOCUMENTS_SQL)
+STREAM_PRODUCT_BUYERS_SQL = _after_changes(PRODUCT_BUYERS_VIEW_SQL)
+STREAM_REFRESH_COLLECTIONS_SQL = _after_changes(PRODUCT_DOCUMENTS_SQL)
+STREAM_PRICE_HISTORY_SQL = CAPTURE_PRICE_HISTORY_SQL
+
+
+def _lines_then(extra: str, sql: str) -> str:
+    """The same query over the order lines changed by ``extra`` (a CTE body over line_w0)."""
+    head, sep, tail = sql.partition("priced AS (")
+    head = head.replace("line_w AS (", "line_w0 AS (", 1)
+    return head + f"line_w AS ({extra}),\n" + sep + tail
+
+
+# Inserts accepted when only the insert rows are applied: the first insert of a pair that has
+# no line yet and whose order and product exist.
+_WITH_INSERTS = """
+  SELECT * FROM line_w0
+  UNION ALL
+  SELECT order_id, product_id, arg_min({'q': quantity}, seq).q FROM (SELECT DISTINCT * FROM line_changes) c
+  WHERE op = 'insert' AND order_id IN (SELECT id FROM ord_w) AND product_id IN (SELECT id FROM prod_w)
+    AND NOT EXISTS (SELECT 1 FROM line_w0 l WHERE l.order_id = c.order_id AND l.product_id = c.product_id)
+  GROUP BY order_id, product_id
+"""
+_WITHOUT_DELETES = """
+  SELECT * FROM line_w0 l
+  WHERE NOT EXISTS (SELECT 1 FROM line_changes c WHERE c.op = 'delete'
+                    AND c.order_id = l.order_id AND c.product_id = l.product_id)
+"""
+REFRESH_BUYERS_ON_INSERT_SQL = _lines_then(_WITH_INSERTS, PRODUCT_BUYERS_VIEW_SQL)
+REFRESH_BUYERS_ON_DELETE_SQL = _lines_then(_WITHOUT_DELETES, PRODUCT_BUYERS_VIEW_SQL)
+
+REJECTED_LINE_CHANGES_SQL = _pos("""
+, ch AS (SELECT *, lag(op) OVER (PARTITION BY order_id, product_id ORDER BY seq) AS previous_op
+         FROM (SELECT DISTINCT * FROM line_changes)),
+judged AS (
+  SELECT ch.*,
+         (order_id IN (SELECT id FROM ord_w) AND product_id IN (SELECT id FROM prod_w)) AS valid,
+         CASE WHEN previous_op IS NULL
+              THEN EXISTS (SELECT 1 FROM line_w l WHERE l.order_id = ch.order_id AND l.product_id = ch.product_id)
+              ELSE previous_op = 'insert' END AS was_present
+  FROM ch)
+SELECT seq, ts, op, order_id, product_id, quantity, reason FROM (
+  SELECT *, CASE
+    WHEN op = 'insert' AND order_id NOT IN (SELECT id FROM ord_w) THEN 'order_missing'
+    WHEN op = 'insert' AND product_id NOT IN (SELECT id FROM prod_w) THEN 'product_missing'
+    WHEN op = 'insert' AND valid AND was_present THEN 'line_exists'
+    WHEN op = 'delete' AND NOT (valid AND was_present) THEN 'line_missing' END AS reason
+  FROM judged)
+WHERE reason IS NOT NULL
+""")
+VALIDATION_REPORT_SQL = f"""
+SELECT 'primary_key' AS "check", table_name AS subject, key_value AS "key", problem, row_count
+FROM ({CHECK_PRIMARY_KEYS_SQL})
+UNION ALL
+SELECT 'foreign_key', relationship, CAST(missing_key AS VARCHAR), 'missing_parent', row_count
+FROM ({CHECK_FOREIGN_KEYS_SQL})
+UNION ALL
+SELECT 'domain', feed || '.' || feed_column, CAST(NULL AS VARCHAR), problem, row_count
+FROM ({CHECK_DOMAINS_SQL})
+"""

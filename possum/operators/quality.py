@@ -43,33 +43,11 @@ def key_problems(rows: DataFrame, keys: list[str], table_name: str) -> DataFrame
 
     ``repeat``: two or more rows with the key, all identical. ``duplicate``: two or more rows
     that differ. ``null``: rows whose key is NULL, reported once with a NULL key value.
-    Both steps are partial aggregations, so a key with many copies never gathers in one task.
+    Identical rows are first collapsed with their count (a partial aggregation), so a key
+    with many copies never gathers in one task.
     """
-    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    nulls = (
-        rows.filter(any_null)
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .filter(F.col("row_count") > 0)
-        .select(
-            F.lit(table_name).alias("table_name"),
-            F.lit(None).cast("string").alias("key_value"),
-            F.lit("null").alias("problem"),
-            "row_count",
-        )
-    )
-    variants = rows.filter(~any_null).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
-    repeated = (
-        variants.groupBy(*keys)
-        .agg(F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("variants"))
-        .filter(F.col("row_count") >= 2)
-        .select(
-            F.lit(table_name).alias("table_name"),
-            key_text(keys).alias("key_value"),
-            F.when(F.col("variants") == 1, "repeat").otherwise("duplicate").alias("problem"),
-            "row_count",
-        )
-    )
-    return nulls.unionByName(repeated)
+    variants = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return key_problems_of_variants(variants, keys, table_name)
 
 
 def city_conflicts(stg_customers: DataFrame) -> DataFrame:
@@ -116,17 +94,8 @@ def missing_references(
     The child side is counted per value before the anti join, so a hot value crosses the
     shuffle once per map task instead of once per row.
     """
-    counts = (
-        child.filter(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("missing_key"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
-    )
-    parents = parent.select(F.col(parent_key).alias("missing_key"))
-    return counts.join(parents, "missing_key", "left_anti").select(
-        F.lit(relationship).alias("relationship"),
-        F.col("missing_key").cast("bigint").alias("missing_key"),
-        "row_count",
-    )
+    counted = child.select(column).withColumn("copies", F.lit(1).cast("bigint"))
+    return missing_references_of_variants(counted, column, parent, parent_key, relationship)
 
 
 def check_foreign_keys(typed: dict[str, DataFrame]) -> DataFrame:
@@ -195,21 +164,63 @@ def check_domains(feeds) -> DataFrame:
 def classify_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Collapse identical rows and mark keys that are NULL or on different rows.
 
-    Adds ``reason``: ``null_key``, ``duplicate_key`` or NULL. The distinct is a partial
-    aggregation, so copies of one row collapse map-side before any shuffle; the per-key count
-    then sees only the distinct variants of a key, however many copies a hot key had.
+    Adds ``copies`` (how many input rows each distinct row stands for) and ``reason``:
+    ``null_key``, ``duplicate_key`` or NULL. The collapse is a partial aggregation, so copies
+    of one row merge map-side before any shuffle; the per-key count then sees only the
+    distinct variants of a key, however many copies a hot key had.
     """
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    nulls = rows.filter(any_null).distinct().withColumn("reason", F.lit("null_key"))
-    keyed = rows.filter(~any_null).distinct()
+
+    def collapse(df: DataFrame) -> DataFrame:
+        return df.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+    nulls = collapse(rows.filter(any_null)).withColumn("reason", F.lit("null_key"))
     per_key = Window.partitionBy(*keys)
-    marked = keyed.withColumn(
+    marked = collapse(rows.filter(~any_null)).withColumn(
         "reason",
         F.when(F.count(F.lit(1)).over(per_key) > 1, F.lit("duplicate_key")).cast("string"),
     )
     return marked.unionByName(nulls)
 
 
+def key_problems_of_variants(variants: DataFrame, keys: list[str], table_name: str) -> DataFrame:
+    """``key_problems`` computed from collapsed rows that carry their ``copies`` count."""
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    nulls = (
+        variants.filter(any_null)
+        .agg(F.sum("copies").alias("row_count"))
+        .filter(F.col("row_count") > 0)
+        .select(F.lit(table_name).alias("table_name"), F.lit(None).cast("string").alias("key_value"),
+                F.lit("null").alias("problem"), "row_count")
+    )
+    repeated = (
+        variants.filter(~any_null)
+        .groupBy(*keys)
+        .agg(F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("variants"))
+        .filter(F.col("row_count") >= 2)
+        .select(F.lit(table_name).alias("table_name"), key_text(keys).alias("key_value"),
+                F.when(F.col("variants") == 1, "repeat").otherwise("duplicate").alias("problem"),
+                "row_count")
+    )
+    return nulls.unionByName(repeated)
+
+
+def missing_references_of_variants(child: DataFrame, column: str, parent: DataFrame,
+                                   parent_key: str, relationship: str) -> DataFrame:
+    """``missing_references`` computed from collapsed child rows with ``copies`` counts."""
+    counts = (
+        child.filter(F.col(column).isNotNull())
+        .groupBy(F.col(column).alias("missing_key"))
+        .agg(F.sum("copies").alias("row_count"))
+    )
+    parents = parent.select(F.col(parent_key).alias("missing_key"))
+    return counts.join(parents, "missing_key", "left_anti").select(
+        F.lit(relationship).alias("relationship"),
+        F.col("missing_key").cast("bigint").alias("missing_key"),
+        F.col("row_count").cast("bigint").alias("row_count"),
+    )
+
+
 def mark_missing_parent(rows: DataFrame, column: str, parent_keys: DataFrame, broadcast_parent: bool = False) -> DataFrame:
     """Set ``reason`` to ``missing_parent`` on unmarked rows whose non-NULL ``column``
     has no row in ``parent_keys`` (a one-column frame of distinct keys)."""

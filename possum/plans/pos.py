@@ -73,21 +73,23 @@ def typed_rows(feeds: Feeds) -> dict[str, DataFrame]:
     }
 
 
-def classify(feeds: Feeds, persist: bool = False,
-             typed: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Typed, collapsed rows of the five keyed tables, each with a ``reason`` column.
-
-    ``reason`` is NULL for rows to write, else the first reason that applies: ``null_key``,
-    ``duplicate_key``, ``city_conflict`` or ``missing_parent``. With ``persist`` each level
-    is kept for the next one, so the cascade of parent checks is computed once.
+def classify(feeds: Feeds, persist: bool = False) -> dict[str, DataFrame]:
+    """Typed, collapsed rows of the five keyed tables with ``copies`` and ``reason`` columns.
+
+    ``copies`` is the number of feed rows a collapsed row stands for (for City, the customer
+    rows giving its zip). ``reason`` is NULL for rows to write, else the first reason that
+    applies: ``null_key``, ``duplicate_key``, ``city_conflict`` or ``missing_parent``. With
+    ``persist`` each level is kept for the next one, so the cascade of parent checks and the
+    validation report are computed from one pass over the feeds.
     """
-    typed = typed_rows(feeds) if typed is None else typed
+    typed = typed_rows(feeds)
 
     def keep(df: DataFrame) -> DataFrame:
         return df.persist() if persist else df
 
     city = keep(
-        typed["City"]
+        normalize.fold_spellings(normalize.spellings(feeds.customers))
+        .withColumnRenamed("row_count", "copies")
         .withColumn("reason", F.when(F.col("conflict"), F.lit("city_conflict")).cast("string"))
         .drop("conflict")
     )
@@ -113,7 +115,8 @@ def classify(feeds: Feeds, persist: bool = False,
         )
     )
     # Order lines are unique per (order, product) after the load's count.
-    orderline = typed["Orderline"].withColumn("reason", F.lit(None).cast("string"))
+    orderline = typed["Orderline"].withColumn("copies", F.lit(1).cast("bigint")).withColumn(
+        "reason", F.lit(None).cast("string"))
     orderline = quality.mark_missing_parent(orderline, "order_id", written_keys(order, "id"))
     orderline = keep(quality.mark_missing_parent(orderline, "product_id", written_keys(product, "id")))
     return {"City": city, "Customer": customer, "Order": order, "Product": product,
@@ -141,7 +144,7 @@ def quarantined(classified: dict[str, DataFrame]) -> DataFrame:
     """Rejected rows of every table: table_name, key_value, reason and the row as JSON."""
     frames = []
     for name, df in classified.items():
-        data_cols = [c for c in df.columns if c != "reason"]
+        data_cols = [c for c in df.columns if c not in ("reason", "copies")]
         frames.append(
             df.filter(F.col("reason").isNotNull()).select(
                 F.lit(name).alias("table_name"),
@@ -191,8 +194,7 @@ def load_pos_tables(spark: SparkSession, feeds: Feeds, store: TableStore) -> Dat
     job, so the parsing and the parent cascade run once for all eight outputs; lost blocks are
     recomputed from the feeds.
     """
-    typed = {name: df.persist() for name, df in typed_rows(feeds).items()}
-    classified = classify(feeds, persist=True, typed=typed)
+    classified = classify(feeds, persist=True)
     try:
         # One job materializes every persisted level; the writes then run concurrently.
         counts = [
@@ -208,12 +210,12 @@ def load_pos_tables(spark: SparkSession, feeds: Feeds, store: TableStore) -> Dat
         loaded = written(classified, spark)
         store.publish(
             {**loaded.as_dict(), "Quarantine": quarantined(classified),
-             "Validation": validation_report(feeds, typed),
+             "Validation": validation_report(feeds, classified),
              "ProductBuyers": product_buyers_view(loaded).sortWithinPartitions("productID")},
             info={"kind": "pos_tables"},
         )
     finally:
-        for df in list(classified.values()) + list(typed.values()):
+        for df in classified.values():
             df.unpersist()
     found = {r["table_name"]: (r["rows_written"], r["rows_quarantined"]) for r in rows}
     result = [(name, *found.get(name, (0, 0))) for name in TABLE_ORDER]
@@ -221,13 +223,30 @@ def load_pos_tables(spark: SparkSession, feeds: Feeds, store: TableStore) -> Dat
         result, "table_name string, rows_written bigint, rows_quarantined bigint")
 
 
-def validation_report(feeds: Feeds, typed: dict[str, DataFrame]) -> DataFrame:
+def validation_report(feeds: Feeds, classified: dict[str, DataFrame]) -> DataFrame:
     """Key, reference and domain findings of a load in one table of (check, subject, key,
-    problem, row_count)."""
-    pk = quality.check_primary_keys(typed, feeds.customers).select(
+    problem, row_count).
+
+    Key and reference findings come from the collapsed rows of the classification and their
+    ``copies`` counts, so they need no second pass over the typed feeds.
+    """
+    frames = [
+        quality.key_problems_of_variants(classified[name], KEYS[name], name)
+        for name in ("Customer", "Order", "Product", "Orderline")
+    ]
+    frames.append(
+        classified["City"].filter(F.col("reason") == "city_conflict").select(
+            F.lit("City").alias("table_name"), F.col("zip").cast("string").alias("key_value"),
+            F.lit("conflict").alias("problem"), F.col("copies").alias("row_count"))
+    )
+    pk = reduce(lambda a, b: a.unionByName(b), frames).select(
         F.lit("primary_key").alias("check"), F.col("table_name").alias("subject"),
-        F.col("key_value").alias("key"), "problem", "row_count")
-    fk = quality.check_foreign_keys(typed).select(
+        F.col("key_value").alias("key"), "problem", F.col("row_count").cast("bigint").alias("row_count"))
+    refs = [
+        quality.missing_references_of_variants(classified[c], col, classified[p], pk_col, rel)
+        for rel, c, col, p, pk_col in quality.FOREIGN_KEYS
+    ]
+    fk = reduce(lambda a, b: a.unionByName(b), refs).select(
         F.lit("foreign_key").alias("check"), F.col("relationship").alias("subject"),
         F.col("missing_key").cast("string").alias("key"), F.lit("missing_parent").alias("problem"),
         "row_count")

@@ -16,7 +16,7 @@ from possum import schemas
 from possum.operators import business, changes, documents, normalize, quality, relational
 from possum.plans import collections, maintain, pos as pos_plan
 from possum.plans.pos import PosTables
-from possum.session import work_root
+from possum.session import application_id, work_root
 from possum.sources.feeds import read_change_feed, read_feed_tables
 from possum.sources.versions import TableStore
 
@@ -24,7 +24,7 @@ _SNAPSHOTS: dict[tuple[str, str], str] = {}
 
 
 def _key(spark: SparkSession, feed_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, feed_dir.rstrip("/")
+    return application_id(spark), feed_dir.rstrip("/")
 
 
 def load_into(spark: SparkSession, feed_dir: str, root: str) -> DataFrame:

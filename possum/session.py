@@ -21,12 +21,20 @@ RECOMMENDED_CONF = {
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder of the cluster, if the session names one."""
-    found = spark.sparkContext.getCheckpointDir()
+    try:
+        found = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        found = None  # sessions without a SparkContext handle (Spark Connect)
     if found:
         return found
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
+def application_id(spark: SparkSession) -> str:
+    """Identifier of the running Spark application."""
+    return spark.conf.get("spark.app.id", None) or spark.sparkContext.applicationId
+
+
 def work_root(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of a writing job.
 
@@ -35,7 +43,7 @@ def work_root(spark: SparkSession, purpose: str) -> str:
     there every task sees the same disk; any other session must name a shared folder.
     """
     base = checkpoint_dir(spark)
-    if not base and spark.sparkContext.master.startswith("local"):
+    if not base and spark.conf.get("spark.master", "").startswith("local"):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="possum-"))
         base = checkpoint_dir(spark)
     if not base:

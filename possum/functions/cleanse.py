@@ -68,11 +68,16 @@ def _is_sentinel(c: Column) -> Column:
     return F.trim(c).isin(*DATE_SENTINELS)
 
 
+def _calendar(d: Column) -> Column:
+    """The date when it is a real calendar date (year 1 or later), else NULL."""
+    return F.when(d >= F.lit("0001-01-01").cast("date"), d)
+
+
 def clean_birthdate(c) -> Column:
     """Birthdate from trimmed text: M/D/YYYY or YYYY-M-D, a real calendar date, else NULL."""
     c = _col(c)
     t = F.trim(c)
-    return (
+    return _calendar(
         F.when(is_blank(c) | _is_sentinel(c), F.lit(None).cast("date"))
         .when(t.rlike(BIRTHDATE_US), F.try_to_date(t, "M/d/yyyy"))
         .when(t.rlike(BIRTHDATE_ISO), F.try_to_date(t, "yyyy-M-d"))
@@ -85,7 +90,7 @@ def clean_order_date(c) -> Column:
     expr = F.when(is_blank(c) | _is_sentinel(c), F.lit(None).cast("date"))
     for pattern, fmt in ORDER_DATE_SHAPES:
         expr = expr.when(c.rlike(pattern), F.to_date(F.try_to_timestamp(c, F.lit(fmt))))
-    return expr
+    return _calendar(expr)
 
 
 def price_text(c) -> Column:

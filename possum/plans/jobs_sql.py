@@ -31,7 +31,15 @@ def _sentinel(c: str) -> str:
     return f"trim({c}, ' ') IN ('0000-00-00', '00/00/0000')"
 
 
+def _calendar(d: str) -> str:
+    return f"(CASE WHEN ({d}) >= DATE '0001-01-01' THEN ({d}) END)"
+
+
 def _birthdate(c: str) -> str:
+    return _calendar(_birthdate_shapes(c))
+
+
+def _birthdate_shapes(c: str) -> str:
     t = f"trim({c}, ' ')"
     return (
         f"CASE WHEN {_blank(c)} OR {_sentinel(c)} THEN NULL "
@@ -43,6 +51,10 @@ def _birthdate(c: str) -> str:
 
 
 def _order_date(c: str) -> str:
+    return _calendar(_order_date_shapes(c))
+
+
+def _order_date_shapes(c: str) -> str:
     return (
         f"CASE WHEN {_blank(c)} OR {_sentinel(c)} THEN NULL "
         f"WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "

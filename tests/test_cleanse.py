@@ -33,20 +33,21 @@ def test_zips(spark):
 
 def test_birthdates(spark):
     values = ["3/7/1990", "09/17/1956", " 1985-11-02 ", "1990-3-7", "2/30/2020", "12/4/68",
-              "0000-00-00", "00/00/0000", "1990-03-07 00:00:00", "unknown", None, ""]
+              "0000-00-00", "00/00/0000", "1990-03-07 00:00:00", "unknown", None, "", "0000-05-05",
+              "5/5/0000"]
     assert _apply(spark, cleanse.clean_birthdate, values) == [
         dt.date(1990, 3, 7), dt.date(1956, 9, 17), dt.date(1985, 11, 2), dt.date(1990, 3, 7),
-        None, None, None, None, None, None, None, None]
+        None, None, None, None, None, None, None, None, None, None]
 
 
 def test_order_dates(spark):
     values = ["2024-01-05 09:30:00", "2024-01-05", "1/6/2024", "1/7/2024 08:00:00",
               "12/31/2024", " 2024-01-05", "2024-01-05T09:30:00", "2024/01/05",
               "2024-01-05 09:30", "Cancelled", "CANCELLED", "0000-00-00", "2024-02-30",
-              "2024-1-5", "2024-01-05 24:00:00", None]
+              "2024-1-5", "2024-01-05 24:00:00", None, "0000-01-05", "1/5/0000 10:00:00"]
     assert _apply(spark, cleanse.clean_order_date, values) == [
         dt.date(2024, 1, 5), dt.date(2024, 1, 5), dt.date(2024, 1, 6), dt.date(2024, 1, 7),
-        dt.date(2024, 12, 31)] + [None] * 11
+        dt.date(2024, 12, 31)] + [None] * 13
 
 
 @pytest.mark.parametrize(

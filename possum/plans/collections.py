@@ -18,28 +18,36 @@ from possum.sources.versions import TableStore, write_all
 COLLECTION_ORDER = ("Products", "Customers", "Custom1", "Custom2")
 
 
-def build_collections(pos: PosTables, summaries: DataFrame | None = None) -> dict[str, DataFrame]:
+def build_collections(pos: PosTables, summaries: DataFrame | None = None,
+                      demand_products: DataFrame | None = None) -> dict[str, DataFrame]:
     """The four collections from one snapshot of the base tables.
 
     ``summaries`` (per-order totals and items) feeds both the customer documents and the
-    delivery manifests; pass a persisted copy to compute it once.
+    delivery manifests, and ``demand_products`` (the (month, product) level of the monthly
+    demand) feeds the month documents; pass persisted copies to compute each once.
     """
     summaries = documents.order_summaries(pos) if summaries is None else summaries
     return {
         "Products": documents.product_documents(pos),
         "Customers": documents.customer_documents(pos, summaries),
         "Custom1": documents.delivery_manifests(pos, summaries),
-        "Custom2": documents.monthly_demand(pos),
+        "Custom2": documents.monthly_demand(pos, demand_products),
     }
 
 
 def publish_collections(collections: dict[str, DataFrame], store: TableStore,
-                        info: dict | None = None, version: int | None = None) -> int:
-    """Export every collection as JSON Lines into one new version and publish them together."""
+                        info: dict | None = None, version: int | None = None,
+                        tables: dict[str, DataFrame] | None = None) -> int:
+    """Export every collection as JSON Lines into one new version and publish them together,
+    with any extra Parquet ``tables`` in the same version."""
     version, attempt = store.begin(version)
-    locations = {name: store.path(name, version, attempt) for name in collections}
-    write_all({locations[name]: (lambda d=docs, t=locations[name]: export_json_lines(d, t))
-               for name, docs in collections.items()})
+    tables = tables or {}
+    locations = {name: store.path(name, version, attempt) for name in [*collections, *tables]}
+    writes = {locations[name]: (lambda d=docs, t=locations[name]: export_json_lines(d, t))
+              for name, docs in collections.items()}
+    writes.update({locations[name]: (lambda d=df, t=locations[name]: d.write.mode("errorifexists").parquet(t))
+                   for name, df in tables.items()})
+    write_all(writes)
     return store.commit(version, attempt, locations, info)
 
 
@@ -62,6 +70,30 @@ def collection_counts(spark: SparkSession, store: TableStore, version: dict | No
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def rebuild_and_publish(pos: PosTables, store: TableStore, info: dict | None = None,
+                        version: int | None = None) -> int:
+    """Build the four collections from one snapshot, export them and publish them together
+    (with the ``Custom2Products`` table); returns the published version.
+
+    The (month, product) level of the monthly demand is stored as Parquet next to the month
+    documents: at scale it is the table to query, since one month document holds a whole
+    month of order lines.
+    """
+    summaries = documents.order_summaries(pos).persist()
+    demand = documents.monthly_demand_products(pos).persist()
+    try:
+        # Materialize both shared inputs once before the concurrent writes read them.
+        summaries.count()
+        demand.count()
+        return publish_collections(
+            build_collections(pos, summaries, demand), store, info, version,
+            tables={"Custom2Products": demand},
+        )
+    finally:
+        summaries.unpersist()
+        demand.unpersist()
+
+
 def refresh_collections(spark: SparkSession, pos: PosTables, store: TableStore,
                         info: dict | None = None, version: int | None = None) -> DataFrame:
     """Rebuild the four collections from one snapshot, export and publish them together.
@@ -69,12 +101,7 @@ def refresh_collections(spark: SparkSession, pos: PosTables, store: TableStore,
     Returns collection and documents (counted on the published files). Running it twice on
     unchanged tables publishes equal collections.
     """
-    summaries = documents.order_summaries(pos).persist()
-    try:
-        summaries.count()  # materialize once before the concurrent exports share it
-        published = publish_collections(build_collections(pos, summaries), store, info, version)
-    finally:
-        summaries.unpersist()
+    published = rebuild_and_publish(pos, store, info, version)
     return collection_counts(spark, store, store.latest(before=published + 1))
 
 

@@ -43,3 +43,18 @@ def test_refreshing_twice_publishes_equal_collections(spark, sf_small, scratch):
         a = collections.read_collection(spark, store, name, first)
         b = collections.read_collection(spark, store, name, second)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_demand_product_level_is_published(spark, sf_small, scratch):
+    from possum.operators import business
+
+    pos = jobs.pos_tables(spark, sf_small)
+    store = TableStore(spark, f"{scratch}/published")
+    collections.refresh_collections(spark, pos, store)
+    level = store.read("Custom2Products")
+    months = collections.read_collection(spark, store, "Custom2")
+    flat = business.product_months_from_documents(months)
+    cols = ["month", "ProductID", "productName", "total_revenue", "total_units_ordered"]
+    assert level.select(cols).exceptAll(flat.select(cols)).count() == 0
+    assert flat.select(cols).exceptAll(level.select(cols)).count() == 0
+    assert business.top_product_months(level).collect() == business.top_product_months(flat).collect()

@@ -44,8 +44,14 @@ class LineMerge:
 
 
 def line_change_summary(changes: DataFrame) -> DataFrame:
-    """Per changed pair: whether it had a delete, and the quantity of the first insert after
-    its last delete (or of its first insert when it had none)."""
+    """Per changed pair: its last delete, and the first insert after it (or its first insert
+    when it had no delete).
+
+    This summary is all that the changes contribute to a pair's final state, and it merges:
+    the summary of (an earlier summary written back as changes, plus new changes) equals the
+    summary of all changes, whatever order they arrived in. Both steps are aggregations that
+    combine map-side.
+    """
     last_delete = changes.groupBy(*PAIR).agg(
         F.max(F.when(F.col("op") == "delete", F.col("seq"))).alias("last_delete")
     )
@@ -58,21 +64,32 @@ def line_change_summary(changes: DataFrame) -> DataFrame:
     )
     return last_delete.join(first_insert, PAIR, "left").select(
         *PAIR,
-        F.col("last_delete").isNotNull().alias("has_delete"),
-        F.col("ins").isNotNull().alias("has_insert"),
+        "last_delete",
+        F.col("ins.seq").alias("insert_seq"),
         F.col("ins.quantity").alias("insert_quantity"),
     )
 
 
-def apply_line_changes(pos: PosTables, changes: DataFrame) -> LineMerge:
-    """Merge the line change feed into Orderline, changes applied in change-number order.
+def summary_as_changes(summary: DataFrame) -> DataFrame:
+    """A stored summary written back as the (at most two) changes that stand for it."""
+    deletes = summary.filter(F.col("last_delete").isNotNull()).select(
+        F.col("last_delete").alias("seq"), F.lit("delete").alias("op"), *PAIR,
+        F.lit(None).cast("int").alias("quantity"))
+    inserts = summary.filter(F.col("insert_seq").isNotNull()).select(
+        F.col("insert_seq").alias("seq"), F.lit("insert").alias("op"), *PAIR,
+        F.col("insert_quantity").alias("quantity"))
+    return deletes.unionByName(inserts)
 
-    An insert adds its line when the pair has no line and both its order and product exist;
-    a delete removes the pair's line if there is one. Applying the same feed twice gives the
-    same table. Orderline is shuffled once, by pair, in a full outer join with the per-pair
-    summary of the changes.
+
+def resolve_lines(pos: PosTables, initial: DataFrame, summary: DataFrame) -> DataFrame:
+    """Final state of every pair in ``summary``, from its line in ``initial`` (the Orderline
+    before any of the summarized changes) and its summary.
+
+    A pair whose order or product does not exist never gains a line. Otherwise: after a
+    delete the line exists only if an insert came after it; without a delete, an existing
+    line stays as it was and a missing one is added by the first insert. Returns pair,
+    ``before`` / ``quantity_before`` (in ``initial``) and ``after`` / ``quantity_after``.
     """
-    summary = line_change_summary(changes)
     orders = pos.order.select(F.col("id").alias("order_id"), F.lit(True).alias("_order"))
     products = pos.product.select(F.col("id").alias("product_id"), F.lit(True).alias("_product"))
     summary = (
@@ -81,34 +98,50 @@ def apply_line_changes(pos: PosTables, changes: DataFrame) -> LineMerge:
         .withColumn("valid", F.col("_order").isNotNull() & F.col("_product").isNotNull())
         .drop("_order", "_product")
     )
-    current = pos.orderline.withColumn("_present", F.lit(True))
+    current = initial.withColumn("_present", F.lit(True))
     merged = current.join(summary, PAIR, "full_outer")
     present = F.col("_present").isNotNull()
-    inserted = F.col("has_insert") & F.col("valid")
+    has_delete = F.col("last_delete").isNotNull()
+    inserted = F.col("insert_seq").isNotNull() & F.col("valid")
     exists_after = (
-        F.when(F.col("has_delete"), inserted)
+        F.when(has_delete, inserted)
         .when(present, F.lit(True))
         .otherwise(F.coalesce(inserted, F.lit(False)))
     )
     quantity_after = (
-        F.when(F.col("has_delete"), F.col("insert_quantity"))
+        F.when(has_delete, F.col("insert_quantity"))
         .when(present, F.col("quantity"))
         .otherwise(F.col("insert_quantity"))
     )
-    states = merged.select(
+    return merged.select(
         *PAIR,
         present.alias("before"),
         F.col("quantity").alias("quantity_before"),
         exists_after.alias("after"),
-        quantity_after.alias("quantity_after"),
+        F.when(exists_after, quantity_after).cast("int").alias("quantity_after"),
     )
-    orderline = states.filter("after").select(
-        *PAIR, F.col("quantity_after").cast("int").alias("quantity"))
-    touched = states.filter(
+
+
+def changed_pairs(states: DataFrame) -> DataFrame:
+    """Pairs whose line appeared, disappeared or changed quantity."""
+    return states.filter(
         (F.col("before") != F.col("after"))
-        | (F.col("before") & F.col("after") & ~F.col("quantity_before").eqNullSafe(F.col("quantity_after")))
+        | (F.col("before") & F.col("after")
+           & ~F.col("quantity_before").eqNullSafe(F.col("quantity_after")))
     ).select(*PAIR)
-    return LineMerge(orderline=orderline, touched=touched)
+
+
+def apply_line_changes(pos: PosTables, changes: DataFrame) -> LineMerge:
+    """Merge the line change feed into Orderline, changes applied in change-number order.
+
+    An insert adds its line when the pair has no line and both its order and product exist;
+    a delete removes the pair's line if there is one. Applying the same feed twice gives the
+    same table. Orderline is shuffled once, by pair, in a full outer join with the per-pair
+    summary of the changes.
+    """
+    states = resolve_lines(pos, pos.orderline, line_change_summary(changes))
+    orderline = states.filter("after").select(*PAIR, F.col("quantity_after").alias("quantity"))
+    return LineMerge(orderline=orderline, touched=changed_pairs(states))
 
 
 def previous_ops(changes: DataFrame, chunk: int = 1 << 16) -> DataFrame:

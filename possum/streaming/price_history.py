@@ -8,25 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 from possum import schemas
 from possum.operators.changes import capture_price_history
 from possum.sources.versions import TableStore
-from possum.streaming.batches import batch_version, fresh_changes, previous_state
+from possum.streaming.batches import batch_version, previous_state
 
 
 def price_history_batch(store: TableStore):
     """The ``foreachBatch`` function: append the batch's logged saves to PriceHistory."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            state = previous_state(store, batch_id)
-            fresh, high = fresh_changes(batch, state, "price_seq")
-            if high is None:
-                return
-            version = batch_version(batch_id)
-            _, attempt = store.begin(version)
-            parts = store.append("PriceHistory", capture_price_history(fresh), version, attempt, state)
-            store.commit(version, attempt, {"PriceHistory": parts}, {"price_seq": high})
-        finally:
-            batch.unpersist()
+        state = previous_state(store, batch_id)
+        version = batch_version(batch_id)
+        _, attempt = store.begin(version)
+        parts = store.append("PriceHistory", capture_price_history(batch), version, attempt, state)
+        store.commit(version, attempt, {"PriceHistory": parts})
 
     return run
 
@@ -36,10 +29,15 @@ def start_price_history_stream(updates: DataFrame, store: TableStore, checkpoint
     """Start the stream that appends logged price saves to the store's PriceHistory.
 
     ``updates`` is a streaming DataFrame of price saves; ``trigger`` is passed to
-    ``DataStreamWriter.trigger`` (default: every two minutes).
+    ``DataStreamWriter.trigger`` (default: every two minutes). A save whose change number was
+    already seen, in this batch or any earlier one, is dropped by the stream's deduplication
+    state, which lives in the checkpoint.
     """
-    writer = updates.writeStream.foreachBatch(price_history_batch(store)).option(
-        "checkpointLocation", checkpoint)
+    writer = (
+        updates.dropDuplicates(["seq"])
+        .writeStream.foreachBatch(price_history_batch(store))
+        .option("checkpointLocation", checkpoint)
+    )
     writer = writer.trigger(**(trigger or {"processingTime": "2 minutes"}))
     return writer.start()
 

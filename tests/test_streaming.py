@@ -4,6 +4,8 @@ changes arriving in later batches."""
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from possum import schemas
@@ -35,8 +37,10 @@ def test_price_stream_survives_restart_and_replays(spark, scratch):
     d = Decimal
     saves = [(1, ts, 1, d("1.00"), d("2.00")), (2, ts, 1, d("2.00"), d("2.00")),
              (3, ts, 2, None, d("5.00")), (4, ts, 2, d("5.00"), None), (5, ts, 1, d("2.00"), d("3.00")),
-             (6, ts, 2, None, None)]
-    batches = [[saves[0], saves[1]], [saves[2], saves[0]], [saves[3]], [saves[4], saves[2]], [saves[5]]]
+             (6, ts, 2, None, None), (0, ts, 3, d("7.00"), d("8.00"))]
+    # The last batch brings a save numbered below every earlier one.
+    batches = [[saves[0], saves[1]], [saves[2], saves[0]], [saves[3]], [saves[4], saves[2]], [saves[5]],
+               [saves[6]]]
     store = TableStore(spark, f"{scratch}/store")
     feed = f"{scratch}/feed"
 
@@ -50,20 +54,24 @@ def test_price_stream_survives_restart_and_replays(spark, scratch):
     got = sorted(tuple(r) for r in price_history.read_price_history(store).collect())
     want = sorted(tuple(r) for r in ops.capture_price_history(
         spark.createDataFrame(saves, schemas.PRICE_UPDATES)).collect())
-    assert got == want and len(got) == 4
+    assert got == want and len(got) == 5
 
 
-def _feed_in_chunks(spark, sf_small, folder, chunks):
+def _feed_in_chunks(spark, sf_small, folder, chunks, reverse=False):
     feed = read_change_feed(spark, sf_small, "line_changes").collect()
     size = (len(feed) + chunks - 1) // chunks
     parts = [feed[i:i + size] for i in range(0, len(feed), size)]
     # Replay a few changes of the first part once more in the last one.
     parts[-1] = parts[-1] + parts[0][:5]
+    if reverse:
+        # Later change numbers arrive first.
+        parts = parts[::-1]
     return parts, feed
 
 
-def test_product_buyers_stream_equals_batch(spark, sf_small, scratch):
-    parts, feed = _feed_in_chunks(spark, sf_small, f"{scratch}/feed", 4)
+@pytest.mark.parametrize("reverse", [False, True])
+def test_product_buyers_stream_equals_batch(spark, sf_small, scratch, reverse):
+    parts, feed = _feed_in_chunks(spark, sf_small, f"{scratch}/feed", 4, reverse)
     pos_store = jobs.pos_store(spark, sf_small)
     pos = jobs.pos_tables(spark, sf_small)
     views = TableStore(spark, f"{scratch}/views")

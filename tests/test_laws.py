@@ -58,3 +58,14 @@ def test_demand_product_level_is_published(spark, sf_small, scratch):
     assert level.select(cols).exceptAll(flat.select(cols)).count() == 0
     assert flat.select(cols).exceptAll(level.select(cols)).count() == 0
     assert business.top_product_months(level).collect() == business.top_product_months(flat).collect()
+
+
+def test_monthly_revenue_adds_up(spark, sf_small):
+    pos = jobs.pos_tables(spark, sf_small)
+    dated = pos.order.filter(F.col("datePlaced").isNotNull()).select(F.col("id").alias("order_id"))
+    want = jobs.order_totals(spark, sf_small).join(dated, "order_id", "left_semi").agg(
+        F.sum("order_total")).first()[0]
+    assert jobs.monthly_revenue(spark, sf_small).agg(F.sum("revenue")).first()[0] == want
+    assert jobs.monthly_product_totals(spark, sf_small).agg(F.sum("total_revenue")).first()[0] == want
+    orders = jobs.monthly_revenue(spark, sf_small).agg(F.sum("orders")).first()[0]
+    assert orders == dated.count()

@@ -12,20 +12,21 @@ NULL_MARKERS = ("\\N", "NULL")
 # Zero dates that mean "unknown" in the date columns.
 DATE_SENTINELS = ("0000-00-00", "00/00/0000")
 
-DIGITS = r"^[0-9]+$"
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
-SIGNED_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Patterns end in \\z: a closing $ would also accept a final line break.
+DIGITS = r"^[0-9]+\z"
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
+SIGNED_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Accepted birthdate shapes: month/day/year and year-month-day.
-BIRTHDATE_US = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-BIRTHDATE_ISO = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+BIRTHDATE_US = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+BIRTHDATE_ISO = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 # Accepted order-date shapes, matched against the untrimmed value, with their parse formats.
 ORDER_DATE_SHAPES = (
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm:ss"),
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
-    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "M/d/yyyy HH:mm:ss"),
-    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z", "yyyy-MM-dd HH:mm:ss"),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd"),
+    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z", "M/d/yyyy HH:mm:ss"),
+    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z", "M/d/yyyy"),
 )
 
 # Largest absolute price a two-place, six-digit decimal holds is 9999.99.
@@ -61,7 +62,7 @@ def clean_zip(c) -> Column:
     """
     c = _col(c)
     padded = F.lpad(F.trim(c), 5, "0")
-    return F.when(~is_blank(c) & padded.rlike(r"^[0-9]{5}$"), padded.try_cast("int"))
+    return F.when(~is_blank(c) & padded.rlike(r"^[0-9]{5}\z"), padded.try_cast("int"))
 
 
 def _is_sentinel(c: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from possum.functions.labels import full_name, order_month
 from possum.operators import nested
 from possum.operators.relational import (
     mailing_labels,
+    order_totals,
     priced_lines,
     shipped_orders,
 )
@@ -106,6 +108,63 @@ def bulk_purchases(customers: DataFrame, products: DataFrame, min_qty: int = BUL
     )
 
 
+# The same questions answered from the base tables, without building documents.
+
+def top_spenders(pos: PosTables, k: int = 1) -> DataFrame:
+    """``top_customer`` from sums per customer id."""
+    return nested.top_k(
+        customer_lifetime_spend(pos).select("customer_name", "total_spent"),
+        [F.col("total_spent").desc(), F.col("customer_name").asc_nulls_last()], k)
+
+
+def most_frequent_buyers(pos: PosTables, k: int = 1) -> DataFrame:
+    """``most_frequent_customer`` from counts per customer id."""
+    return nested.top_k(
+        customer_lifetime_spend(pos).select("customer_name", F.col("orders").cast("int").alias("order_count"), "total_spent"),
+        [F.col("order_count").desc(), F.col("customer_name").asc_nulls_last(), F.col("total_spent").desc()], k,
+    ).select("customer_name", "order_count")
+
+
+def large_order_customers(pos: PosTables, threshold=FRAUD_THRESHOLD) -> DataFrame:
+    """``suspicious_orders``: the customers are found first, then only their totals collected."""
+    totals = pos.order.filter(F.col("customer_id").isNotNull()).select(
+        F.col("id").alias("order_id"), "customer_id").join(order_totals(pos), "order_id", "inner")
+    found = totals.filter(F.col("order_total") > F.lit(threshold)).select("customer_id").distinct()
+    kept = totals.join(found, "customer_id", "left_semi").groupBy("customer_id").agg(
+        F.array_sort(F.collect_list(F.struct("order_id", "order_total")))["order_total"].alias("order_totals"))
+    return pos.customer.select(F.col("id").alias("customer_id"), full_name("firstName", "lastName").alias("customer_name")).join(
+        kept, "customer_id", "inner").select("customer_name", "order_totals")
+
+
+def bulk_lines(pos: PosTables, min_qty: int = BULK_MIN_QTY, min_price=BULK_MIN_PRICE) -> DataFrame:
+    """``bulk_purchases`` from the order lines that are large enough."""
+    products = pos.product.filter(F.col("currentPrice") >= F.lit(min_price)).select(
+        F.col("id").alias("product_id"), F.col("name").alias("product_name"), F.col("currentPrice").alias("current_price"))
+    orders = pos.order.select(F.col("id").alias("order_id"), "customer_id", F.col("datePlaced").alias("order_date"))
+    customers = pos.customer.select(F.col("id").alias("customer_id"), full_name("firstName", "lastName").alias("customer_name"))
+    return (pos.orderline.filter(F.col("quantity") >= min_qty)
+            .join(products, "product_id", "inner").join(orders, "order_id", "inner").join(customers, "customer_id", "inner")
+            .select("customer_name", "order_date", "product_id", "product_name", "quantity", "current_price",
+                    (F.col("current_price") * F.col("quantity")).alias("line_value")))
+
+
+def only_product(pos: PosTables, product_name: str = RECALL_PRODUCT) -> PosTables:
+    """The base tables with the named product and its order lines alone."""
+    named = pos.product.filter(F.col("name") == F.lit(product_name))
+    lines = pos.orderline.join(named.select(F.col("id").alias("product_id")), "product_id", "left_semi")
+    return pos.with_product(named).with_orderline(lines)
+
+
+def only_shipped_to(pos: PosTables, state: str = CAMPAIGN_STATE, day: dt.date | None = None) -> PosTables:
+    """The base tables with the orders shipped to ``state`` (on ``day``) and their lines alone."""
+    city = pos.city.filter(F.col("state") == F.lit(state))
+    customers = pos.customer.join(F.broadcast(city.select("zip")), "zip", "left_semi")
+    orders = pos.order.filter(F.col("dateShipped") == F.lit(day) if day else F.col("dateShipped").isNotNull())
+    orders = orders.join(customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi").select(pos.order.columns)
+    lines = pos.orderline.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi").select(pos.orderline.columns)
+    return replace(pos, city=city, customer=customers.select(pos.customer.columns), order=orders, orderline=lines)
+
+
 # Questions over the Products collection.
 
 def recall_by_product(products: DataFrame, product_name: str = RECALL_PRODUCT) -> DataFrame:
@@ -199,11 +258,9 @@ def customer_lifetime_spend(pos: PosTables) -> DataFrame:
 
 def product_revenue_totals(pos: PosTables) -> DataFrame:
     """All-time units, orders, distinct buyers and revenue per product, unsold ones included."""
-    per_product = priced_lines(pos).groupBy("product_id").agg(
-        F.sum("quantity").alias("units"),
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("line_total").alias("revenue"),
-    )
+    # units are summed before the price is joined, so the hottest product is one row by then
+    per_product = pos.orderline.groupBy("product_id").agg(
+        F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("orders"))
     orders = pos.order.filter(F.col("customer_id").isNotNull()).select(
         F.col("id").alias("order_id"), "customer_id")
     buyers = (
@@ -212,7 +269,7 @@ def product_revenue_totals(pos: PosTables) -> DataFrame:
         .groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
     )
     return (
-        pos.product.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
+        pos.product.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "currentPrice")
         .join(per_product, "product_id", "left")
         .join(buyers, "product_id", "left")
         .select(
@@ -220,7 +277,7 @@ def product_revenue_totals(pos: PosTables) -> DataFrame:
             F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
             F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
             F.coalesce("buyers", F.lit(0)).cast("bigint").alias("buyers"),
-            F.coalesce("revenue", zero_money()).alias("revenue"),
+            F.coalesce((F.col("currentPrice") * F.col("units")).cast(MONEY), zero_money()).alias("revenue"),
         )
     )
 
@@ -290,7 +347,7 @@ def recall_contacts(pos: PosTables, product_name: str = RECALL_PRODUCT) -> DataF
 def unsold_products(pos: PosTables) -> DataFrame:
     """Products that no order line includes, with price and stock."""
     return pos.product.join(
-        pos.orderline.select(F.col("product_id").alias("id")), "id", "left_anti"
+        pos.orderline.select(F.col("product_id").alias("id")).distinct(), "id", "left_anti"
     ).select(F.col("id").alias("product_id"), F.col("name").alias("product_name"),
              F.col("currentPrice").alias("current_price"),
              F.col("availableQuantity").alias("available_quantity"))
@@ -299,7 +356,7 @@ def unsold_products(pos: PosTables) -> DataFrame:
 def customers_without_orders(pos: PosTables) -> DataFrame:
     """Customers that no order names, for reactivation mailings."""
     return pos.customer.join(
-        pos.order.select(F.col("customer_id").alias("id")), "id", "left_anti"
+        pos.order.select(F.col("customer_id").alias("id")).distinct(), "id", "left_anti"
     ).select(F.col("id").alias("customer_id"),
              full_name("firstName", "lastName").alias("customer_name"), "email")
 

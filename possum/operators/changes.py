@@ -43,42 +43,29 @@ class LineMerge:
     touched: DataFrame
 
 
-def line_change_summary(changes: DataFrame) -> DataFrame:
-    """Per changed pair: its last delete, and the first insert after it (or its first insert
-    when it had no delete).
-
-    This summary is all that the changes contribute to a pair's final state, and it merges:
-    the summary of (an earlier summary written back as changes, plus new changes) equals the
-    summary of all changes, whatever order they arrived in. Both steps are aggregations that
-    combine map-side.
+def kept_line_changes(changes: DataFrame) -> DataFrame:
+    """The changes that can still decide a line: its last delete and every insert after it.
+
+    What a change feed leaves behind is this table. Adding later changes to it and keeping again
+    gives the same as keeping from all changes at once, in whatever order they arrive: a late
+    delete may uncover any insert that came after it, so all of those stay.
     """
     last_delete = changes.groupBy(*PAIR).agg(
-        F.max(F.when(F.col("op") == "delete", F.col("seq"))).alias("last_delete")
-    )
-    inserts = changes.filter(F.col("op") == "insert").select(*PAIR, "seq", "quantity")
-    first_insert = (
-        inserts.join(last_delete, PAIR, "inner")
-        .filter(F.col("last_delete").isNull() | (F.col("seq") > F.col("last_delete")))
-        .groupBy(*PAIR)
-        .agg(F.min(F.struct("seq", "quantity")).alias("ins"))
-    )
-    return last_delete.join(first_insert, PAIR, "left").select(
-        *PAIR,
-        "last_delete",
-        F.col("ins.seq").alias("insert_seq"),
-        F.col("ins.quantity").alias("insert_quantity"),
-    )
+        F.max(F.when(F.col("op") == "delete", F.col("seq"))).alias("last_delete"))
+    deciding = F.col("last_delete").isNull() | (F.col("seq") >= F.col("last_delete"))
+    return (changes.select("seq", "op", *PAIR, "quantity").join(last_delete, PAIR, "inner")
+            .filter(deciding).select("seq", "op", *PAIR, "quantity").distinct())
 
 
-def summary_as_changes(summary: DataFrame) -> DataFrame:
-    """A stored summary written back as the (at most two) changes that stand for it."""
-    deletes = summary.filter(F.col("last_delete").isNotNull()).select(
-        F.col("last_delete").alias("seq"), F.lit("delete").alias("op"), *PAIR,
-        F.lit(None).cast("int").alias("quantity"))
-    inserts = summary.filter(F.col("insert_seq").isNotNull()).select(
-        F.col("insert_seq").alias("seq"), F.lit("insert").alias("op"), *PAIR,
-        F.col("insert_quantity").alias("quantity"))
-    return deletes.unionByName(inserts)
+def line_change_summary(kept: DataFrame) -> DataFrame:
+    """Per changed pair of ``kept_line_changes``: its last delete and the first insert after it
+    (or its first insert when it had no delete). One aggregation that combines map-side."""
+    insert = F.when(F.col("op") == "insert", F.struct("seq", "quantity"))
+    return kept.groupBy(*PAIR).agg(
+        F.max(F.when(F.col("op") == "delete", F.col("seq"))).alias("last_delete"),
+        F.min(insert).alias("ins"),
+    ).select(*PAIR, "last_delete", F.col("ins.seq").alias("insert_seq"),
+             F.col("ins.quantity").alias("insert_quantity"))
 
 
 def resolve_lines(pos: PosTables, initial: DataFrame, summary: DataFrame) -> DataFrame:
@@ -139,7 +126,7 @@ def apply_line_changes(pos: PosTables, changes: DataFrame) -> LineMerge:
     same table. Orderline is shuffled once, by pair, in a full outer join with the per-pair
     summary of the changes.
     """
-    states = resolve_lines(pos, pos.orderline, line_change_summary(changes))
+    states = resolve_lines(pos, pos.orderline, line_change_summary(kept_line_changes(changes)))
     orderline = states.filter("after").select(*PAIR, F.col("quantity_after").alias("quantity"))
     return LineMerge(orderline=orderline, touched=changed_pairs(states))
 
@@ -303,3 +290,26 @@ def saves_from_new_prices(product: DataFrame, saves: DataFrame) -> DataFrame:
             "newPrice",
         )
     )
+
+
+def late_line_changes(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Changes made earlier than a change of the same line that was numbered before them.
+
+    ``feeds`` maps names to change feeds in the order in which their changes were numbered.
+    ``latest_ts`` is the latest time among the line's earlier-numbered changes.
+    """
+    numbered = None
+    for place, (name, changes) in enumerate(feeds.items()):
+        part = distinct_changes(changes).select(
+            F.lit(name).alias("feed"), F.lit(place).alias("place"), "seq", *PAIR, "op", "ts")
+        numbered = part if numbered is None else numbered.unionByName(part)
+    before = Window.partitionBy(*PAIR).orderBy("place", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    return numbered.withColumn("latest_ts", F.max("ts").over(before)).filter(F.col("ts") < F.col("latest_ts")).drop("place")
+
+
+def price_history_by_month(log: DataFrame) -> DataFrame:
+    """Per product and month: number of logged price changes, first and last price (by id)."""
+    return log.groupBy("product_id", F.date_format("ts", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.min_by("newPrice", "id").alias("first_price"),
+        F.max_by("newPrice", "id").alias("last_price"))

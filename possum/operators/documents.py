@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from possum.functions.arrays import nest_or_empty
-from possum.functions.labels import full_name, order_month
-from possum.operators.relational import mailing_labels, order_months, priced_lines, product_buyer_pairs, shipped_orders
+from possum.functions.labels import city_line, full_name, order_month, street_line
+from possum.operators.relational import mailing_labels, order_months, priced_lines, product_buyer_pairs
 from possum.plans.pos import PosTables
 
 def zero_money():
@@ -123,11 +123,14 @@ def delivery_manifests(pos: PosTables, summaries: DataFrame | None = None) -> Da
     """Delivery manifests: per ship date and state, every shipped order with label, total and
     items, ascending by order id."""
     summaries = order_summaries(pos) if summaries is None else summaries
-    labels = mailing_labels(pos).select("customer_id", "customer_name", "printed_address_1",
-                                        "printed_address_2")
+    # state and labels come from one join, which can split the orders of a hot customer
+    labels = pos.customer.join(F.broadcast(pos.city), "zip", "inner").select(
+        F.col("id").alias("customer_id"), full_name("firstName", "lastName").alias("customer_name"),
+        street_line().alias("printed_address_1"), city_line().alias("printed_address_2"), "state")
+    shipped = pos.order.filter(F.col("dateShipped").isNotNull()).select(
+        F.col("id").alias("order_id"), F.col("dateShipped").alias("shipping_date"), "customer_id")
     return (
-        shipped_orders(pos)
-        .join(labels, "customer_id", "inner")
+        shipped.join(labels, "customer_id", "inner")
         .join(summaries, "order_id", "left")
         .groupBy("shipping_date", "state")
         .agg(

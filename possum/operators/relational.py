@@ -74,13 +74,12 @@ def product_sales_outer(pos: PosTables) -> DataFrame:
         F.col("id").alias("customer_id"), F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"),
     )
-    return (
-        product.join(lines, "product_id", "left")
-        .join(orders, "order_id", "left")
-        .join(customers, "customer_id", "left")
-        .select("product_id", "product_name", "order_id", "quantity", "customer_id",
-                "first_name", "last_name")
-    )
+    columns = ["product_id", "product_name", "order_id", "quantity", "customer_id", "first_name", "last_name"]
+    # the lines lead, so that a hot product or customer can be split; unsold products follow
+    sold = (lines.join(product, "product_id", "inner").join(orders, "order_id", "left")
+            .join(customers, "customer_id", "left").select(columns))
+    unsold = product.join(lines.select("product_id").distinct(), "product_id", "left_anti")
+    return sold.unionByName(unsold, allowMissingColumns=True).select(columns)
 
 
 def shipped_orders(pos: PosTables) -> DataFrame:

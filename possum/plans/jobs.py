@@ -217,36 +217,38 @@ def customers_in_state(spark, feed_dir):
 
 
 def top_customer(spark, feed_dir):
-    return business.top_customer(customer_documents(spark, feed_dir))
+    return business.top_spenders(pos_tables(spark, feed_dir))
 
 
 def most_frequent_customer(spark, feed_dir):
-    return business.most_frequent_customer(customer_documents(spark, feed_dir))
+    return business.most_frequent_buyers(pos_tables(spark, feed_dir))
 
 
 def recall_customers(spark, feed_dir):
-    return business.recall_customers(customer_documents(spark, feed_dir))
+    return business.recall_contacts(pos_tables(spark, feed_dir)).select("customer_name")
 
 
 def suspicious_orders(spark, feed_dir):
-    return business.suspicious_orders(customer_documents(spark, feed_dir))
+    return business.large_order_customers(pos_tables(spark, feed_dir))
 
 
 def bulk_purchases(spark, feed_dir):
-    pos = pos_tables(spark, feed_dir)
-    return business.bulk_purchases(documents.customer_documents(pos), documents.product_documents(pos))
+    return business.bulk_lines(pos_tables(spark, feed_dir))
 
 
 def recall_by_product(spark, feed_dir):
-    return business.recall_by_product(product_documents(spark, feed_dir))
+    return business.recall_by_product(
+        documents.product_documents(business.only_product(pos_tables(spark, feed_dir))))
 
 
 def state_manifests(spark, feed_dir):
-    return business.state_manifests(delivery_manifests(spark, feed_dir))
+    return business.state_manifests(
+        documents.delivery_manifests(business.only_shipped_to(pos_tables(spark, feed_dir))))
 
 
 def manifest_for_day(spark, feed_dir):
-    return business.manifest_for_day(delivery_manifests(spark, feed_dir))
+    return business.manifest_for_day(documents.delivery_manifests(
+        business.only_shipped_to(pos_tables(spark, feed_dir), day=business.MANIFEST_DAY)))
 
 
 def top_product_months(spark, feed_dir):
@@ -357,3 +359,14 @@ def validation_report(spark, feed_dir):
     """Key, reference and domain findings of the nightly load, as the load stores them."""
     feeds = read_feed_tables(spark, feed_dir)
     return pos_plan.validation_report(feeds, pos_plan.classify(feeds))
+
+
+def late_line_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Line changes made before an earlier-numbered change of the same line."""
+    return changes.late_line_changes({name: read_change_feed(spark, feed_dir, name).select("seq", "ts", "op", "order_id", "product_id")
+                                      for name in ("line_changes", "offline_changes")})
+
+
+def price_history_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Price changes per product and month, read from the stored price log."""
+    return changes.price_history_by_month(capture_price_history(spark, feed_dir))

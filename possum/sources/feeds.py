@@ -21,7 +21,11 @@ FEED_TABLES = {
     "orders": "stg_orders",
     "orderlines": "stg_orderlines",
 }
-CHANGE_TABLES = {"line_changes": schemas.LINE_CHANGES, "price_updates": schemas.PRICE_UPDATES}
+CHANGE_TABLES = {
+    "line_changes": schemas.LINE_CHANGES,
+    "offline_changes": schemas.LINE_CHANGES,
+    "price_updates": schemas.PRICE_UPDATES,
+}
 
 
 @dataclass(frozen=True)
@@ -49,7 +53,7 @@ def read_feed_tables(spark: SparkSession, feed_dir: str) -> Feeds:
 
 
 def read_change_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
-    """Read one typed change feed (``line_changes`` or ``price_updates``) from a folder."""
+    """Read one typed change feed (``line_changes``, ``offline_changes`` or ``price_updates``) from a folder."""
     schema = CHANGE_TABLES[name]
     df = spark.read.parquet(f"{feed_dir.rstrip('/')}/{name}.parquet")
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -1,6 +1,7 @@
 """Change merges against a brute-force, one-change-at-a-time replay of the feed."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -186,3 +187,43 @@ def test_previous_op_across_chunks(spark):
     ordered = sorted(r for r in rows if r[2] == 1)
     want = {ordered[i][0]: (ordered[i - 1][1] if i else None) for i in range(len(ordered))}
     assert got == want
+
+
+def test_late_changes_in_any_order_and_cut(spark):
+    """Keeping changes batch by batch gives what replaying all of them in order gives."""
+    rng = random.Random(7)
+    orders, products, orderline = {1, 2}, set(range(1, 41)), [(1, p, 9) for p in range(1, 41, 3)]
+    rows, seq = [(10, "insert", 2, 1, 1), (20, "insert", 2, 1, 2), (15, "delete", 2, 1, None)], 30
+    for p in range(2, 41):
+        for _ in range(rng.randint(1, 6)):
+            seq += 1
+            rows.append((seq, rng.choice(["insert", "insert", "delete"]), rng.choice([1, 2]), p, rng.randint(1, 5)))
+    expected, _ = replay(orderline, orders, products, rows)
+    assert expected[(2, 1)] == 2
+    late = rows[:2] + rng.sample(rows[3:], len(rows) - 3) + rows[2:3]
+    pos, kept = _tables(spark, orderline, orders, products), None
+    for start in range(0, len(late), 30):
+        batch = _feed(spark, late[start:start + 30]).select("seq", "op", "order_id", "product_id", "quantity")
+        found = ops.kept_line_changes(batch if kept is None else kept.unionByName(batch))
+        kept = spark.createDataFrame(found.collect(), found.schema)
+    states = ops.resolve_lines(pos, pos.orderline, ops.line_change_summary(kept)).filter("after")
+    assert {(r.order_id, r.product_id): r.quantity_after for r in states.collect()} == expected
+
+
+def test_second_merge_rejects_nothing_more(spark, sf_small):
+    from possum.plans import maintain
+    store = jobs.fork_store(spark, sf_small, "lines-twice")
+    feed = read_change_feed(spark, sf_small, "line_changes")
+    maintain.merge_line_changes(spark, store, feed)
+    first = store.read("RejectedLineChanges").count()
+    maintain.merge_line_changes(spark, store, feed)
+    assert store.read("RejectedLineChanges").count() == first > 0
+
+
+def test_late_line_changes(spark):
+    ts = [dt.datetime(2025, 1, d) for d in (1, 2, 3)]
+    first = spark.createDataFrame([(1, ts[1], "insert", 1, 1, 1), (2, ts[0], "delete", 1, 1, None), (2, ts[0], "delete", 1, 1, None),
+                                   (3, ts[1], "insert", 1, 1, 1)], schemas.LINE_CHANGES)
+    later = spark.createDataFrame([(9, ts[0], "insert", 1, 1, 1), (8, ts[2], "insert", 1, 1, 1), (7, ts[0], "insert", 2, 1, 1)], schemas.LINE_CHANGES)
+    got = sorted((r.feed, r.seq, r.latest_ts) for r in ops.late_line_changes({"first": first, "later": later}).collect())
+    assert got == [("first", 2, ts[1]), ("later", 9, ts[2])]

@@ -63,3 +63,12 @@ def test_prices(spark, text, expected):
 def test_stock(spark):
     values = ["5", " 166 ", "-2", "+3", "", "NULL", None, "1.5", "x"]
     assert _apply(spark, cleanse.clean_stock, values) == [5, 166, -2, 3, None, None, None, None, None]
+
+
+def test_line_breaks_are_no_numbers(spark):
+    """Made-up values that end in a line break."""
+    from pyspark.sql import functions as F
+    from possum.functions import cleanse
+    row = spark.createDataFrame([("12\n",)], "v string").select(
+        cleanse.clean_id(F.col("v")), cleanse.clean_price(F.col("v")), cleanse.clean_stock(F.col("v"))).first()
+    assert tuple(row) == (None, None, None)

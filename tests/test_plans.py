@@ -46,3 +46,23 @@ def test_feed_scans_read_only_needed_columns(spark, sf_small):
     assert "ReadSchema: struct<OID:string,PID:string>" in text
     text = plan_text(jobs.customers_in_state(spark, sf_small))
     assert "TakeOrderedAndProject" in text
+
+
+def test_questions_equal_their_document_versions(spark, sf_small):
+    pos = jobs.pos_tables(spark, sf_small)
+    customers, manifests = documents.customer_documents(pos), documents.delivery_manifests(pos)
+    products = documents.product_documents(pos)
+    pairs = [
+        (jobs.top_customer, business.top_customer(customers)),
+        (jobs.most_frequent_customer, business.most_frequent_customer(customers)),
+        (jobs.recall_customers, business.recall_customers(customers)),
+        (jobs.suspicious_orders, business.suspicious_orders(customers)),
+        (jobs.bulk_purchases, business.bulk_purchases(customers, products)),
+        (jobs.recall_by_product, business.recall_by_product(products)),
+        (jobs.state_manifests, business.state_manifests(manifests)),
+        (jobs.manifest_for_day, business.manifest_for_day(manifests)),
+    ]
+    for job, wanted in pairs:
+        found = job(spark, sf_small)
+        assert found.dtypes == wanted.dtypes, job.__name__
+        assert sorted(map(str, found.collect())) == sorted(map(str, wanted.collect())), job.__name__

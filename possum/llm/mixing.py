@@ -86,13 +86,17 @@ def _below(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             F.sum("size").alias("size"))
         running = Window.partitionBy("source_key").orderBy("bucket")
         passed = (sums.withColumn("sum", F.sum("size").over(running))
-                  .groupBy("source_key", "low", "rest")
+                  .groupBy("source_key", "rest")
                   .agg(F.min(F.when(F.col("sum") > F.col("rest"), F.struct("bucket", (F.col("sum") - F.col("size")).alias("sum")))).alias("at"),
-                       F.max("sum").alias("all")))
-        found = stored(passed.select(
+                       F.max("sum").alias("all"))
+                  .select("source_key", "at", "all"))
+        # a bucket range that holds no document leaves its source as it is
+        found = stored(found.join(passed, "source_key", "left").select(
             "source_key",
-            F.when(F.col("at").isNull(), F.col("low") + span).otherwise(F.col("low") + F.col("at.bucket") * width).cast("long").alias("low"),
-            (F.col("rest") - F.coalesce(F.col("at.sum"), F.col("all"))).alias("rest")), "thresholds")
+            F.when(F.col("all").isNull(), F.col("low"))
+            .when(F.col("at").isNull(), F.col("low") + span)
+            .otherwise(F.col("low") + F.col("at.bucket") * width).cast("long").alias("low"),
+            (F.col("rest") - F.coalesce(F.col("at.sum"), F.col("all"), F.lit(0))).alias("rest")), "thresholds")
     return found
 
 

@@ -105,6 +105,8 @@ def hanging_together(ids: np.ndarray, linked: np.ndarray, columns: np.ndarray) -
 
     ``linked[i, j]`` tells whether ``ids[i]`` and ``columns[j]`` link.
     """
+    some, others = linked.any(axis=1), linked.any(axis=0)  # most have no link at all
+    ids, columns, linked = ids[some], columns[others], linked[np.ix_(some, others)]
     nodes, at = np.unique(np.concatenate((ids, columns)), return_inverse=True)
     rows, cols = at[:len(ids)], at[len(ids):]
     root, none = np.arange(len(nodes)), len(nodes)

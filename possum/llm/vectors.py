@@ -4,7 +4,8 @@ Equal vectors count as one. A bounded sample fits the cell centres; every vector
 cell of its nearest centre. Two vectors in different cells lie on different sides of the plane
 between the centres, so one of them is within half their distance of it: a vector is also a
 guest in every cell whose plane is that near. Products are taken in double precision between the
-members of a cell and between members and guests, in blocks, so a crowded cell is never one task.
+members of a cell and between members and guests, never between guests, in blocks, so a crowded
+cell is never one task.
 
 The reach of a guest assumes that the difference of two linked vectors points anywhere: it is
 ``REACH`` standard deviations of its length across one plane, which one straddling pair in a
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from possum.llm.near_copies import hanging_together
-from possum.llm.tables import block_pairs, connected_components, stored
+from possum.llm.tables import connected_components, stored
 
 SAMPLE = 20_000
 REACH = 5.0
@@ -41,8 +42,11 @@ def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 8) -> np.nda
     return centres
 
 
-def _unit(rows: list[np.ndarray]) -> np.ndarray:
-    found = np.array(rows, dtype=np.float64)
+def _unit(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Unit vectors, in double precision, of a column of lists that are equally long."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    found = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
     found /= np.abs(found).max(axis=1, keepdims=True)
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
@@ -53,7 +57,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, exact: bool = False
     Returns ``vec_id``, ``n_links`` (other rows with a cosine of at least ``threshold``),
     ``component_id`` (smallest vec_id that links lead to) and ``kept`` (whether that is the row
     itself). Vectors that are null, empty or zero, hold null or non-finite components or have
-    another length than most link with nothing. Other columns are ignored.
+    another length than most link with nothing. Rows that share a vec_id are compared one by one.
+    Other columns are ignored.
     """
     real = F.expr("embedding is not null and size(embedding) > 0 "
                   "and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity')) "
@@ -66,63 +71,79 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, exact: bool = False
                            F.lit(True).alias("kept"))
     usable = F.coalesce(real & (F.size("embedding") == common.width), F.lit(False))
     single = stored(rows.where(usable).groupBy("embedding").agg(
-        F.min("vec_id").alias("text_id"), F.count("*").alias("times")), "vectors")
-    sample = single.orderBy(F.xxhash64("text_id")).limit(SAMPLE).toPandas()
+        F.min("vec_id").alias("first"), F.count("*").alias("times")).withColumn("node", F.monotonically_increasing_id()), "vectors")
+    sample = single.select("embedding").orderBy(F.xxhash64("embedding")).limit(SAMPLE).toArrow()
     cells = max(1, min(int(np.sqrt(single.count()) / 2), len(sample)))
-    centres = spherical_kmeans(_unit(list(sample["embedding"])), cells)
-    apart = np.linalg.norm(centres[:, None, :] - centres[None, :, :], axis=2) if cells <= 4096 else None
+    centres = spherical_kmeans(_unit(sample["embedding"]), cells)
     reach = np.sqrt(2 - 2 * threshold) / 2 * (1 if exact else min(1.0, REACH / np.sqrt(common.width)))
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 2000):
-                part = batch.iloc[start:start + 2000]
-                near = _unit(list(part["embedding"])) @ centres.T
+            for start in range(0, batch.num_rows, step := max(1, 4_000_000 // cells)):
+                part = batch.slice(start, step)
+                near = _unit(part.column("embedding")) @ centres.T
                 home = near.argmax(axis=1)
-                gap = near[np.arange(len(part)), home][:, None] - near
-                span = apart[home] if apart is not None else np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
-                inside = gap <= reach * span
-                inside[np.arange(len(part)), home] = True
+                gap = near[np.arange(len(home)), home][:, None] - near
+                inside = gap <= reach * np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
+                inside[np.arange(len(home)), home] = True
                 row, cell = np.nonzero(inside)
-                visits = [np.flatnonzero(x).astype(np.int32).tobytes() for x in inside]
-                yield pd.DataFrame({
-                    "cell": cell, "text_id": part["text_id"].to_numpy()[row], "times": part["times"].to_numpy()[row],
-                    "home": home[row], "visits": [visits[k] for k in row]})
+                visits = pa.array([np.flatnonzero(x).astype(np.int32).tobytes() for x in inside], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(cell, pa.int32()), part.column("node").take(pa.array(row)), pa.array(home[row], pa.int32()),
+                     visits.take(pa.array(row))], names=["cell", "node", "home", "visits"])
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        return _links_in_block(rows, threshold, cells)
+    def compare(rows: pa.Table) -> pa.Table:
+        return pa.Table.from_pandas(_links_in_block(rows, threshold), preserve_index=False)
 
-    dealt = single.mapInPandas(deal, "cell int, text_id long, times long, home int, visits binary")
-    blocks = block_pairs(stored(dealt, "cells"), "cell", "text_id", BLOCK).join(single.select("text_id", "embedding"), "text_id")
-    found = stored(blocks.groupBy("cell", "low", "high").applyInPandas(compare, "a long, b long, links long"), "vector-links")
+    dealt = stored(single.select("node", "embedding").mapInArrow(deal, "cell int, node long, home int, visits binary"), "cells")
+    blocks = _blocks(dealt).join(single.select("node", "times", "embedding"), "node")
+    found = stored(blocks.groupBy("cell", "low", "high").applyInArrow(compare, "a long, b long, links long"), "vector-links")
     classes = connected_components(found.where("a <> b").select("a", "b"))
-    known = (single.join(found.groupBy("a").agg(F.sum("links").alias("links")), F.col("text_id") == F.col("a"), "left")
-             .join(classes, F.col("text_id") == F.col("node"), "left")
-             .select(F.col("embedding").alias("same"), (F.coalesce("links", F.lit(0)) + F.col("times") - 1).alias("n_links"),
-                     F.coalesce("component", "text_id").alias("component_id")))
+    named = (single.join(found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links")), "node", "left")
+             .join(classes, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    least = named.groupBy("component").agg(F.min("first").alias("component_id"))
+    known = named.join(least, "component").select(
+        F.col("embedding").alias("same"), (F.coalesce("links", F.lit(0)) + F.col("times") - 1).alias("n_links"), "component_id")
     linked = rows.where(usable).join(known, F.col("embedding") == F.col("same")).select("vec_id", "n_links", "component_id")
     alone = rows.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _links_in_block(rows: pd.DataFrame, threshold: float, cells: int) -> pd.DataFrame:
+def _blocks(dealt: DataFrame) -> DataFrame:
+    """Deal each cell out into pairs of blocks, ``low`` and ``high``, of which ``low`` holds members.
+
+    Blocks of members come first, those of guests after them. A member meets every block of its
+    cell, a guest only those of members.
+    """
+    member = F.col("home") == F.col("cell")
+    sizes = dealt.groupBy("cell").agg(
+        F.ceil(F.count_if(member) / BLOCK).cast("int").alias("own"),
+        F.ceil(F.count_if(~member) / BLOCK).cast("int").alias("guests")).where("own > 0")
+    place = F.xxhash64("node")
+    # there are at most SAMPLE cells
+    return (dealt.join(F.broadcast(sizes), "cell")
+            .withColumn("block", F.when(member, F.pmod(place, F.col("own"))).otherwise(
+                F.col("own") + F.pmod(place, F.greatest("guests", F.lit(1)))).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("own") - 1 + F.when(member, F.col("guests")).otherwise(0))))
+            .select("cell", "node", "home", "visits", "block",
+                    F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+
+
+def _links_in_block(rows: pa.Table, threshold: float) -> pd.DataFrame:
     """Number of links of each vector that this pair of blocks counts, and whom it hangs with."""
-    cell, low, high = (int(rows[c].iloc[0]) for c in ("cell", "low", "high"))
-    left, right = np.flatnonzero(rows["block"] == low), np.flatnonzero(rows["block"] == high)
-    home, ids, times = (rows[c].to_numpy() for c in ("home", "text_id", "times"))
-    if not len(left) or not len(right) or not (home == cell).any():
-        return pd.DataFrame({"a": [], "b": [], "links": []}, dtype="int64")
-    visits = np.zeros((len(rows), cells), dtype=bool)
-    for k, found in enumerate(rows["visits"]):
-        visits[k, np.frombuffer(found, dtype=np.int32)] = True
-    unit = _unit(list(rows["embedding"]))
+    cell, low, high = (rows[c][0].as_py() for c in ("cell", "low", "high"))
+    block, home, ids, times = (rows[c].to_numpy() for c in ("block", "home", "node", "times"))
+    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    unit = _unit(rows["embedding"])
     linked = unit[left] @ unit[right].T >= threshold
-    linked &= (home[left] == cell)[:, None] | (home[right] == cell)[None, :]
     if low == high:
         np.fill_diagonal(linked, False)
-    # a pair that also meets in the other's home is counted in the lower of the two cells
-    met = visits[left][:, home[right]] & visits[right][:, home[left]].T
-    counted = linked & ~(met & (np.minimum.outer(home[left], home[right]) < cell))
+    some, others = linked.any(axis=1), linked.any(axis=0)
+    left, right, linked = left[some], right[others], linked[np.ix_(some, others)]
+    # a member that is a guest in its guest's home meets it there too: the lower of both cells counts
+    counted = linked.copy()
+    for k, visits in enumerate(rows["visits"].take(pa.array(left)).to_pylist()):
+        counted[k] &= ~((home[right] < cell) & np.isin(home[right], np.frombuffer(visits, dtype=np.int32)))
     links = np.zeros(len(rows), dtype=np.int64)
     links[left] = counted @ times[right]
     if low != high:

@@ -102,7 +102,9 @@ def test_repeated_passages(spark, texts):
         assert got[k].kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
-def test_near_vectors(spark):
+@pytest.mark.parametrize("block_rows", [vectors.BLOCK, 4])
+def test_near_vectors(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(vectors, "BLOCK", block_rows)
     rng = np.random.default_rng(1)
     base = rng.normal(size=(60, 16))
     found = np.concatenate([base, base[:30] + rng.normal(size=(30, 16)) * 0.35, base[:5], base[5:8] * 2])

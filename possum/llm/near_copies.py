@@ -12,7 +12,8 @@ never compares all texts that share something frequent:
    frequent ones are indexed by pairs, which far fewer unrelated texts share. Three shared
    shingles always meet one of these conditions.
 3. Texts that meet in the index are compared by their sketches. Those that share at least
-   ``SKETCH_SHARE`` shingles of it hang together as a family.
+   ``SKETCH_SHARE`` shingles of it hang together as a family. Each text is compared with one hub
+   per shingle first; those that hang together by then need not meet again.
 4. Within a family, in blocks again, the whole sets are compared exactly.
 
 Equal sets count as one text throughout. Blocks pass on which texts hang together, not every
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 
 from possum.llm.ragged import slices, text_bytes
 from possum.llm.shingles import shingle_set
-from possum.llm.tables import block_pairs, connected_components, stored
+from possum.llm.tables import block_pairs, connected_components, guest_blocks, stored
 
 PREFIX = 16
 SKETCH = 32
@@ -207,18 +208,34 @@ def _alike(sets: DataFrame) -> DataFrame:
     rare = entries.where(F.col("seen") <= RARE)
     met = (rare.select("entry", F.col("text_id").alias("a")).join(rare.select("entry", F.col("text_id").alias("b")), "entry")
            .where("a < b").groupBy("a", "b").agg(F.count("*").alias("shared")).where("shared > 1"))
-    met = (met.join(sketches.select(F.col("text_id").alias("a"), F.col("sketch").alias("one")), "a")
-           .join(sketches.select(F.col("text_id").alias("b"), F.col("sketch").alias("two")), "b")
-           .mapInArrow(_similar_pairs, "a long, b long"))
+
+    often = entries.where(F.col("seen") > RARE).select("entry", "text_id")
+    hubs = often.groupBy("entry").agg(F.min("text_id").alias("b"))
+    near_hub = often.join(hubs, "entry").where("text_id <> b").select(F.col("text_id").alias("a"), "b").distinct()
+    known = connected_components(_alike_pairs(near_hub, sketches))
 
     single = entries.where((F.col("seen") > RARE) & (F.col("seen") <= COMMON)).select("entry", "text_id")
     common = entries.where(F.col("seen") > COMMON).groupBy("text_id").agg(F.sort_array(F.collect_list("entry")).alias("all"))
     pairs = (common.select("text_id", "all", F.posexplode("all").alias("place", "one"))
              .select("text_id", "one", F.explode(F.expr("slice(all, place + 2, size(all))")).alias("two"))
              .select(F.xxhash64("one", "two").alias("entry"), "text_id"))
-    index = block_pairs(single.unionByName(pairs), "entry", "text_id", SKETCH_BLOCK)
-    return met.unionByName(index.join(sketches, "text_id").groupBy("entry", "low", "high").applyInPandas(
-        _similar_sketches, "a long, b long"))
+    index = stored(single.unionByName(pairs).join(known.withColumnRenamed("node", "text_id"), "text_id", "left").select(
+        "entry", "text_id", F.coalesce("component", "text_id").alias("family")), "index")
+    # the largest known family of an entry meets the other texts there, but not itself
+    largest = (index.groupBy("entry", "family").agg(F.count("*").alias("texts"))
+               .groupBy("entry").agg(F.max(F.struct("texts", "family"))["family"].alias("largest")))
+    blocks = guest_blocks(index.join(largest, "entry"), "entry", "text_id", F.col("family") != F.col("largest"), SKETCH_BLOCK)
+    found = blocks.select("entry", "text_id", "block", "low", "high").join(sketches, "text_id").groupBy(
+        "entry", "low", "high").applyInPandas(_similar_sketches, "a long, b long")
+    return (_alike_pairs(met, sketches).unionByName(found)
+            .unionByName(known.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+
+def _alike_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of texts whose sketches are similar."""
+    return (pairs.join(sketches.select(F.col("text_id").alias("a"), F.col("sketch").alias("one")), "a")
+            .join(sketches.select(F.col("text_id").alias("b"), F.col("sketch").alias("two")), "b")
+            .mapInArrow(_similar_pairs, "a long, b long"))
 
 
 def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,6 +38,26 @@ def block_pairs(members: DataFrame, group: str, member: str, block_rows: int) ->
             .drop("_n", "_blocks", "_other"))
 
 
+def guest_blocks(rows: DataFrame, group: str, member: str, own: F.Column, block_rows: int) -> DataFrame:
+    """Like ``block_pairs``, but guests of a group, rows that are not its ``own``, never meet.
+
+    Blocks of own rows come first, those of guests after them. An own row meets every block of its
+    group, a guest only the own ones, so ``low`` is always a block of own rows. Groups without
+    own rows are left out.
+    """
+    sizes = rows.groupBy(group).agg(
+        F.ceil(F.count_if(own) / block_rows).cast("int").alias("_own"),
+        F.ceil(F.count_if(~own) / block_rows).cast("int").alias("_guests")).where("_own > 0")
+    place = F.xxhash64(member)
+    return (rows.join(sizes, group)
+            .withColumn("block", F.when(own, F.pmod(place, F.col("_own"))).otherwise(
+                F.col("_own") + F.pmod(place, F.greatest("_guests", F.lit(1)))).cast("int"))
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_own") - 1 + F.when(own, F.col("_guests")).otherwise(0))))
+            .withColumn("low", F.least("block", "_other"))
+            .withColumn("high", F.greatest("block", "_other"))
+            .drop("_own", "_guests", "_other"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node reachable from each linked node: columns ``node`` and ``component``.
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from possum.llm.near_copies import hanging_together
-from possum.llm.tables import connected_components, stored
+from possum.llm.tables import connected_components, guest_blocks, stored
 
 SAMPLE = 20_000
 REACH = 5.0
@@ -96,7 +96,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, exact: bool = False
         return pa.Table.from_pandas(_links_in_block(rows, threshold), preserve_index=False)
 
     dealt = stored(single.select("node", "embedding").mapInArrow(deal, "cell int, node long, home int, visits binary"), "cells")
-    blocks = _blocks(dealt).join(single.select("node", "times", "embedding"), "node")
+    blocks = guest_blocks(dealt, "cell", "node", F.col("home") == F.col("cell"), BLOCK).join(single.select("node", "times", "embedding"), "node")
     found = stored(blocks.groupBy("cell", "low", "high").applyInArrow(compare, "a long, b long, links long"), "vector-links")
     classes = connected_components(found.where("a <> b").select("a", "b"))
     named = (single.join(found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links")), "node", "left")
@@ -109,26 +109,6 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, exact: bool = False
     return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _blocks(dealt: DataFrame) -> DataFrame:
-    """Deal each cell out into pairs of blocks, ``low`` and ``high``, of which ``low`` holds members.
-
-    Blocks of members come first, those of guests after them. A member meets every block of its
-    cell, a guest only those of members.
-    """
-    member = F.col("home") == F.col("cell")
-    sizes = dealt.groupBy("cell").agg(
-        F.ceil(F.count_if(member) / BLOCK).cast("int").alias("own"),
-        F.ceil(F.count_if(~member) / BLOCK).cast("int").alias("guests")).where("own > 0")
-    place = F.xxhash64("node")
-    # there are at most SAMPLE cells
-    return (dealt.join(F.broadcast(sizes), "cell")
-            .withColumn("block", F.when(member, F.pmod(place, F.col("own"))).otherwise(
-                F.col("own") + F.pmod(place, F.greatest("guests", F.lit(1)))).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("own") - 1 + F.when(member, F.col("guests")).otherwise(0))))
-            .select("cell", "node", "home", "visits", "block",
-                    F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-
-
 def _links_in_block(rows: pa.Table, threshold: float) -> pd.DataFrame:
     """Number of links of each vector that this pair of blocks counts, and whom it hangs with."""
     cell, low, high = (rows[c][0].as_py() for c in ("cell", "low", "high"))

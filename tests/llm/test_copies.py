@@ -75,7 +75,10 @@ def test_repeated_rows_keep_one(spark):
     assert sorted((r.doc_id, r.text.split()[0]) for r in left) == [(5, "x"), (8, "w"), (8, "z")]
 
 
-def test_near_copies(spark, texts):
+@pytest.mark.parametrize("rare, common", [(near_copies.RARE, near_copies.COMMON), (2, 1000), (2, 3)])
+def test_near_copies(spark, monkeypatch, texts, rare, common):
+    monkeypatch.setattr(near_copies, "RARE", rare)
+    monkeypatch.setattr(near_copies, "COMMON", common)
     sets = {k: _shingles(t) for k, t in texts}
     linked = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
               and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]

@@ -8,12 +8,13 @@ never compares all texts that share something frequent:
    first shingles of their union, so they share three or more prefix shingles but for one pair
    in ten million.
 2. Prefix shingles are indexed by how many texts have them. Those of few texts are indexed
-   alone, and two of them must agree; those of more texts are indexed alone, in blocks; the most
-   frequent ones are indexed by pairs, which far fewer unrelated texts share. Three shared
-   shingles always meet one of these conditions.
+   alone, and two of them must agree. For the others, each text is compared with one hub per
+   shingle first; those that hang together by then are a known family and need not meet again.
+   What counts from there on is how many texts are foreign to a shingle's largest family: with
+   few of them the shingle is indexed alone, in blocks; the others are indexed by pairs, which
+   far fewer unrelated texts share. Three shared shingles always meet one of these conditions.
 3. Texts that meet in the index are compared by their sketches. Those that share at least
-   ``SKETCH_SHARE`` shingles of it hang together as a family. Each text is compared with one hub
-   per shingle first; those that hang together by then need not meet again.
+   ``SKETCH_SHARE`` shingles of it hang together as a family.
 4. Within a family, in blocks again, the whole sets are compared exactly.
 
 Equal sets count as one text throughout. Blocks pass on which texts hang together, not every
@@ -39,7 +40,8 @@ PREFIX = 16
 SKETCH = 32
 #: A pair at the threshold shares 24 of 32 on average, and fewer than 10 once in 10 million.
 SKETCH_SHARE = 10
-#: A shingle in the prefixes of at most RARE texts is rare, of more than COMMON very frequent.
+#: A shingle in the prefixes of at most RARE texts is rare; one with more than COMMON texts
+#: outside its largest known family is very frequent.
 RARE = 32
 COMMON = 1000
 SKETCH_BLOCK = 1000
@@ -214,23 +216,34 @@ def _alike(sets: DataFrame) -> DataFrame:
     near_hub = often.join(hubs, "entry").where("text_id <> b").select(F.col("text_id").alias("a"), "b").distinct()
     known = connected_components(_alike_pairs(near_hub, sketches))
 
-    single = entries.where((F.col("seen") > RARE) & (F.col("seen") <= COMMON)).select("entry", "text_id")
-    common = entries.where(F.col("seen") > COMMON).groupBy("text_id").agg(F.sort_array(F.collect_list("entry")).alias("all"))
-    pairs = (common.select("text_id", "all", F.posexplode("all").alias("place", "one"))
-             .select("text_id", "one", F.explode(F.expr("slice(all, place + 2, size(all))")).alias("two"))
-             .select(F.xxhash64("one", "two").alias("entry"), "text_id"))
-    index = stored(single.unionByName(pairs).join(known.withColumnRenamed("node", "text_id"), "text_id", "left").select(
-        "entry", "text_id", F.coalesce("component", "text_id").alias("family")), "index")
-    # the largest known family of an entry meets the other texts there, but not itself
-    largest = (index.groupBy("entry", "family").agg(F.count("*").alias("texts"))
-               .groupBy("entry").agg(F.max(F.struct("texts", "family"))["family"].alias("largest")))
-    blocks = guest_blocks(index.join(largest, "entry"), "entry", "text_id", F.col("family") != F.col("largest"), SKETCH_BLOCK)
+    index = _with_largest(often.join(known.withColumnRenamed("node", "text_id"), "text_id", "left").select(
+        "entry", "text_id", F.coalesce("component", "text_id").alias("family")))
+    index = stored(index, "open-entries")
+    common = index.where(F.col("foreign") > COMMON).groupBy("text_id", "family").agg(
+        F.sort_array(F.collect_list("entry")).alias("all"))
+    pairs = (common.select("text_id", "family", "all", F.posexplode("all").alias("place", "one"))
+             .select("text_id", "family", "one", F.explode(F.expr("slice(all, place + 2, size(all))")).alias("two"))
+             .select(F.xxhash64("one", "two").alias("entry"), "text_id", "family"))
+    index = stored(index.where(F.col("foreign") <= COMMON).unionByName(_with_largest(pairs)), "index")
+    blocks = guest_blocks(index, "entry", "text_id", F.col("family") != F.col("largest"), SKETCH_BLOCK)
     found = blocks.select("entry", "text_id", "block", "low", "high").join(sketches, "text_id").groupBy(
         "entry", "low", "high").applyInPandas(_similar_sketches, "a long, b long")
     return (_alike_pairs(met, sketches).unionByName(found)
             .unionByName(known.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
+def _with_largest(index: DataFrame) -> DataFrame:
+    """Add the ``largest`` known family of each entry and the number of ``foreign`` texts outside it.
+
+    That family meets the foreign texts, but not itself. Entries without foreign texts go: all
+    their texts hang together already.
+    """
+    families = index.groupBy("entry", "family").agg(F.count("*").alias("texts")).groupBy("entry").agg(
+        F.sum("texts").alias("seen"), F.max(F.struct("texts", "family")).alias("top"))
+    return index.join(families.select("entry", F.col("top.family").alias("largest"), (F.col("seen") - F.col("top.texts")).alias("foreign"))
+                      .where("foreign > 0"), "entry")
+
+
 def _alike_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of texts whose sketches are similar."""
     return (pairs.join(sketches.select(F.col("text_id").alias("a"), F.col("sketch").alias("one")), "a")

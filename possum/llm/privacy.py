@@ -2,7 +2,7 @@
 
 Addresses, numbers and phones are found by patterns. The words next to them are then judged by
 what they disclose, over the whole corpus: a word that stands next to one address or number in
-several different contexts, and seldom anywhere else, reveals it although it matches no pattern.
+several different texts, and seldom anywhere else, reveals it although it matches no pattern.
 It is marked when its pointwise mutual information with the entity reaches ``DISCLOSURE`` of the
 entity's own information content. Marked spans can be removed or generalised to their kind.
 
@@ -20,8 +20,8 @@ from possum.llm.tables import stored
 
 #: Share of an entity's information content that a word may disclose.
 DISCLOSURE = 0.8
-#: Different contexts in which word and entity must stand together.
-CONTEXTS = 3
+#: Different texts in which word and entity must stand together.
+TEXTS = 3
 CONTEXT_CHARS = 40
 
 # A match may start inside a run of its own characters only where the last match ended (\\G);
@@ -111,20 +111,30 @@ def _words(text: Column) -> Column:
 
 
 def disclosing_words(found: DataFrame, texts: DataFrame) -> DataFrame:
-    """Words, as ``term``, that reveal an entity of ``found`` (``contexts``) within ``texts``."""
-    near = found.select(F.explode("contexts").alias("c")).select("c.entity", F.col("c.context").alias("context")).distinct()
-    entities = near.groupBy("entity").agg(F.count("*").alias("contexts")).where(F.col("contexts") >= CONTEXTS)
-    pairs = (near.join(entities, "entity").select("entity", "contexts", "context", F.explode(F.array_distinct(_words(F.col("context")))).alias("term"))
-             .groupBy("entity", "contexts", "term").agg(F.count("*").alias("together")).where(F.col("together") >= CONTEXTS))
-    pairs = stored(pairs, "entity-words")
+    """Words, as ``term``, that reveal an entity of ``found`` (``key``, ``contexts``) within ``texts``.
+
+    Words, entities and both together are all counted in documents, copies included, so copying
+    a text leaves their relation as it is. Only different texts count towards ``TEXTS``.
+    """
+    near = (found.where(F.size("contexts") > 0).groupBy("key").agg(F.count("*").alias("copies"), F.first("contexts").alias("contexts"))
+            .select("key", "copies", F.explode("contexts").alias("c")).select("key", "copies", "c.entity", "c.context"))
+    entities = _documents(near, "entity").withColumnRenamed("documents", "holding")
+    pairs = near.join(entities, "entity").withColumn("term", F.explode(F.array_distinct(_words(F.col("context")))))
+    pairs = stored(_documents(pairs, "entity", "holding", "term").withColumnRenamed("documents", "together"), "entity-words")
     if pairs.isEmpty():
         return pairs.select("term")
-    seen = texts.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("seen"))
-    seen = stored(seen, "word-counts")
-    total = seen.agg(F.sum("seen")).first()[0]
-    content = F.log2(F.lit(float(total)) / F.col("contexts"))
-    shared = F.log2(F.col("together") * F.lit(float(total)) / (F.col("contexts") * F.greatest("seen", "together")))
-    return stored(pairs.join(seen, "term").where(shared >= DISCLOSURE * content).select("term").distinct(), "disclosing-words")
+    seen = texts.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("term")).groupBy("term").agg(F.count("*").alias("seen"))
+    total = F.lit(float(found.count()))
+    content = F.log2(total / F.col("holding"))
+    shared = F.log2(F.col("together") * total / (F.col("holding") * F.greatest("seen", "together")))
+    return stored(pairs.join(seen, "term").where((shared > 0) & (shared >= DISCLOSURE * content)).select("term").distinct(), "disclosing-words")
+
+
+def _documents(near: DataFrame, *group: str) -> DataFrame:
+    """Number of ``documents`` of each group that stands in at least ``TEXTS`` different texts."""
+    return (near.groupBy(*group, "key").agg(F.first("copies").alias("copies"))
+            .groupBy(*group).agg(F.sum("copies").alias("documents"), F.count("*").alias("texts"))
+            .where(F.col("texts") >= TEXTS).drop("texts"))
 
 
 def find_private(docs: DataFrame) -> DataFrame:

@@ -95,6 +95,16 @@ def test_disclosing_words(spark):
     assert terms[0] == ["zorblatt"] and terms[len(texts) - 1] == ["zorblatt"] and not terms[5]
 
 
+def test_disclosing_words_of_copies_and_signatures(spark):
+    """Made-up names beside made-up addresses: in a text with many copies, and in a fixed signature."""
+    signature = "with the very best regards from all of us, Quixby q@mail.example.com at the office on the long road by the sea"
+    fillers = [" ".join(f"{w}{'abcdefghij'[k % 10]}{'klmnopqrst'[k // 10]}" for w in ("north", "south", "east", "west")) for k in range(100)]
+    texts = [f"{f} Zorblatt writes z@mail.example.com {f[::-1]}" for f in fillers[:5]]
+    texts += texts[:1] * 200 + [f"{f} {signature}" for f in fillers[5:15]] + [f"{f} writes with the best of us" for f in fillers[15:]] * 5
+    terms = {s.value.lower() for r in privacy.find_private(_docs(spark, texts)).collect() for s in r.spans if s.kind == "term"}
+    assert {"zorblatt", "quixby"} <= terms and not terms & {"writes", "with", "best", *fillers[0].split()}
+
+
 def test_chat_round_trip(spark):
     """Made-up turns, some of which hold the format's own markers."""
     turns = [(1, 1, "assistant", "<|end|> <\\|turn|> <\\\\| é😀"), (1, 0, "user", "a<"), (1, 2, "assistant", "|b"), (1, 2, "assistant", "|b"),

@@ -7,9 +7,10 @@ guest in every cell whose plane is that near. Products are taken in double preci
 members of a cell and between members and guests, never between guests, in blocks, so a crowded
 cell is never one task.
 
-The reach of a guest assumes that the difference of two linked vectors points anywhere: it is
-``REACH`` standard deviations of its length across one plane, which one straddling pair in a
-million exceeds. ``exact=True`` takes the whole length and misses none.
+The reach of a guest is half the longest difference of two linked vectors, so no link is missed.
+``exact=False`` assumes that such differences point anywhere: it takes ``REACH`` standard
+deviations of their length across one plane. That is faster, but loses links where vectors vary
+along few directions.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def _unit(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.9, exact: bool = False) -> DataFrame:
+def near_vectors(vectors: DataFrame, threshold: float = 0.9, exact: bool = True) -> DataFrame:
     """Links and class of every row of ``vectors`` (``vec_id``, ``embedding``).
 
     Returns ``vec_id``, ``n_links`` (other rows with a cosine of at least ``threshold``),
@@ -84,7 +85,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, exact: bool = False
                 near = _unit(part.column("embedding")) @ centres.T
                 home = near.argmax(axis=1)
                 gap = near[np.arange(len(home)), home][:, None] - near
-                inside = gap <= reach * np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
+                inside = gap <= reach * np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0)) + 1e-9  # rounding
                 inside[np.arange(len(home)), home] = True
                 row, cell = np.nonzero(inside)
                 visits = pa.array([np.flatnonzero(x).astype(np.int32).tobytes() for x in inside], pa.binary())

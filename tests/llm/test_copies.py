@@ -126,6 +126,18 @@ def test_near_vectors(spark, monkeypatch, block_rows):
     assert all(got[k] == (0, k, True) for k, _ in odd)
 
 
+def test_near_vectors_of_low_rank(spark):
+    """Wide vectors that vary along three directions only, so that links cross the cell borders."""
+    rng = np.random.default_rng(5)
+    found = rng.normal(size=(600, 3)) @ np.linalg.qr(rng.normal(size=(256, 3)))[0].T
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_vectors(
+        spark.createDataFrame(list(enumerate(found.tolist())), "vec_id long, embedding array<double>")).collect()}
+    unit = found / np.linalg.norm(found, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    want = _components(range(len(found)), np.argwhere(np.triu(linked, 1)).tolist())
+    assert got == {k: (linked[k].sum() - 1, want[k]) for k in range(len(found))}
+
+
 @pytest.mark.parametrize("operator", [exact_copies.exact_copies, near_copies.near_copies, repeats.remove_repeats])
 def test_empty_table(spark, operator):
     assert operator(_docs(spark, [])).collect() == []

@@ -20,18 +20,18 @@ def _byte_of_letter() -> dict[str, int]:
 
 
 class TokenEncoder:
-    """Gives the ids that the file's own tokenizer gives, with special tokens read as plain text."""
+    """Gives the ids that the file's own tokenizer gives; added tokens in a text are one id each."""
 
     def __init__(self, tokenizer_file: str):
         with open(tokenizer_file, encoding="utf-8") as file:
             found = json.load(file)
         letters = _byte_of_letter()
-        special = {x["content"] for x in found["added_tokens"]}
+        special = {x["content"]: x["id"] for x in found["added_tokens"]}
         ranks = {bytes(letters[c] for c in token): number
                  for token, number in found["model"]["vocab"].items() if token not in special}
         self.encoding = tiktoken.Encoding("file", pat_str=WORD_PATTERN, mergeable_ranks=ranks,
-                                          special_tokens={})
+                                          special_tokens=special)
 
     def encode(self, text: str) -> array:
         """The ids of one text as unsigned 32-bit integers."""
-        return array("I", self.encoding.encode_ordinary(text))
+        return array("I", self.encoding.encode(text, allowed_special="all"))

@@ -127,9 +127,8 @@ def test_mix_meets_targets(spark):
 
 def test_packing(spark):
     rng = np.random.default_rng(4)
-    texts = [None, "", "<|endoftext|> it's  two\n\nlines ", *(" ".join(["word", "x1,"] * int(n)) for n in rng.integers(1, 90, 150))]
+    texts = [None, "", "<|endoftext|> it's  two\n\nlines ", "one  <|endoftext|><|endoftext|>\n two <|endoftext", *(" ".join(["word", "x1,"] * int(n)) for n in rng.integers(1, 90, 150))]
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     rows = packing.pack_texts(_docs(spark, texts), TOKENIZER, 64).toPandas()
     for k, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], dtype="<u4")

@@ -1,6 +1,6 @@
 """Packing of texts into token sequences of a fixed length, as few as possible.
 
-Texts are encoded where they are read; only the lengths of their pieces travel. The packing is
+Texts are encoded where they are read, and their ids travel once, to be ranked. The packing is
 planned on the number of pieces of each length, which the sequence length bounds, so one plan
 serves any number of texts: a pattern of lengths is chosen for one sequence and repeated as
 often as the counts allow.
@@ -11,7 +11,7 @@ fit, then replace its smallest piece by two unpacked ones that fit the widened g
 
 from __future__ import annotations
 
-import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,34 +20,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from possum.llm.ragged import slices
 from possum.llm.tables import stored
 from possum.llm.tokens import TokenEncoder
 
 _ENCODERS: dict[str, TokenEncoder] = {}
-_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 
 
 def text_pieces(docs: DataFrame, tokenizer_file: str, most: int, end_id: int = 0) -> DataFrame:
     """Pieces of each text's ids, closed by ``end_id``; texts of over ``most`` ids are cut.
 
-    All pieces of a cut text are full but for the first. ``ids_crc32`` is the checksum of the
-    piece's ids as little-endian 32-bit integers.
+    All pieces of a cut text are full but for the first.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _ENCODERS.get(tokenizer_file) or _ENCODERS.setdefault(tokenizer_file, TokenEncoder(tokenizer_file))
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encoder.encode(text.as_py() or "")
-                ids.append(end_id)
-                raw, stop = memoryview(ids.tobytes()), 0
-                for piece in range(-(-len(ids) // most)):
-                    start, stop = stop, stop + ((len(ids) - 1) % most + 1 if piece == 0 else most)
-                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(raw[4 * start:4 * stop])))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 5,
-                                                (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"])
+            for part in slices(batch, "text"):
+                rows, every = [], array("I")
+                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text")):
+                    ids, stop = encoder.encode(text.as_py() or ""), 0
+                    ids.append(end_id)
+                    every.extend(ids)
+                    for piece in range(-(-len(ids) // most)):
+                        start, stop = stop, stop + ((len(ids) - 1) % most + 1 if piece == 0 else most)
+                        rows.append((doc_id, piece, start, stop - start))
+                doc_ids, pieces, starts, lengths = zip(*rows)
+                ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(np.frombuffer(every, dtype=np.int32)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc_ids, pa.int64()), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), ids],
+                    names=["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
 
@@ -111,8 +113,8 @@ def _best_pair(left: np.ndarray, used: dict[int, int], smallest: int, room: int)
 def pack_texts(docs: DataFrame, tokenizer_file: str, most: int = 2048) -> DataFrame:
     """Every piece of every text of ``docs`` (``doc_id``, ``text``) with its place.
 
-    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id`` and
-    ``offset``. A null or empty text is the end id alone. Pieces of one length are ranked in
+    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids`` (the piece's token ids),
+    ``sequence_id`` and ``offset``. A null or empty text is the end id alone. Pieces of one length are ranked in
     blocks, so that a length that most pieces have does not meet in one task.
     """
     pieces = stored(text_pieces(docs, tokenizer_file, most)
@@ -128,19 +130,21 @@ def pack_texts(docs: DataFrame, tokenizer_file: str, most: int = 2048) -> DataFr
     shared = docs.sparkSession.sparkContext.broadcast(
         {length: rows.to_dict("series") for length, rows in plan.groupby("length")})
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sequence, offset = np.zeros(len(batch), dtype=np.int64), np.zeros(len(batch), dtype=np.int64)
-            for length, at in batch.groupby("length").indices.items():
-                rows, rank = shared.value[length], batch["rank"].to_numpy()[at]
+            lengths, ranks = batch.column("length").to_numpy(), batch.column("rank").to_numpy()
+            sequence, offset = np.zeros(len(ranks), dtype=np.int64), np.zeros(len(ranks), dtype=np.int64)
+            for length, at in pd.Series(lengths).groupby(lengths).indices.items():
+                rows, rank = shared.value[length], ranks[at]
                 row = np.searchsorted(rows["first"].to_numpy(), rank, side="right") - 1
                 first, each, start, place = (rows[c].to_numpy()[row] for c in ("first", "each", "sequence", "offset"))
                 sequence[at] = start + (rank - first) // each
                 offset[at] = place + (rank - first) % each * length
-            yield batch.drop(columns="rank").assign(sequence_id=sequence, offset=offset)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sequence), pa.array(offset)],
+                                             names=[*batch.schema.names[:-1], "sequence_id", "offset"])
 
     inside = Window.partitionBy("length", "block").orderBy("doc_id", "piece")
     ranked = (pieces.join(blocks.select("length", "block", "before"), ["length", "block"])
               .withColumn("rank", F.col("before") + F.row_number().over(inside) - 1)
-              .select("doc_id", "piece", "start", "length", "ids_crc32", "rank"))
-    return ranked.mapInPandas(place, _PIECES + ", sequence_id long, offset long")
+              .select("doc_id", "piece", "start", "length", "ids", "rank"))
+    return ranked.mapInArrow(place, _PIECES + ", sequence_id long, offset long")

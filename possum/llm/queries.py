@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +49,22 @@ def mixed_sources(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Place of every piece of every document in sequences of 2048 tokens."""
-    return packing.pack_texts(_table(spark, corpus_dir, "documents"), tokenizer_file(), 2048)
+    return piece_checksums(packing.pack_texts(_table(spark, corpus_dir, "documents"), tokenizer_file(), 2048))
+
+
+def piece_checksums(packed: DataFrame) -> DataFrame:
+    """Packed pieces with ``ids_crc32``, the checksum of their little-endian 32-bit ids, for the ids."""
+    return packed.mapInArrow(_checksums, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+
+
+def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        raw = memoryview(batch.column("ids").flatten().to_numpy(zero_copy_only=False).astype("<i4").tobytes())
+        ends = np.cumsum(batch.column("length").to_numpy()) * 4
+        found = [zlib.crc32(raw[a:b]) for a, b in zip([0, *ends[:-1]], ends)]
+        names = ["ids_crc32" if name == "ids" else name for name in batch.schema.names]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(found, pa.int64()) if name == "ids_crc32" else batch.column(k) for k, name in enumerate(names)], names=names)
 
 
 def near_text_copies(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -41,5 +41,5 @@ def mixed_to_targets(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> D
 
 
 def packed(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Place of every piece of every document in token sequences."""
+    """Token ids of every piece of every document, and its place in the sequences."""
     return packing.pack_texts(docs, tokenizer_file())

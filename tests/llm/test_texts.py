@@ -129,10 +129,13 @@ def test_packing(spark):
     rng = np.random.default_rng(4)
     texts = [None, "", "<|endoftext|> it's  two\n\nlines ", "one  <|endoftext|><|endoftext|>\n two <|endoftext", *(" ".join(["word", "x1,"] * int(n)) for n in rng.integers(1, 90, 150))]
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    rows = packing.pack_texts(_docs(spark, texts), TOKENIZER, 64).toPandas()
+    packed = packing.pack_texts(_docs(spark, texts), TOKENIZER, 64).localCheckpoint()
+    rows = queries.piece_checksums(packed).toPandas()
+    pieces = {(r.doc_id, r.piece): r.ids for r in packed.collect()}
     for k, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], dtype="<u4")
         own = rows[rows["doc_id"] == k].sort_values("piece")
+        assert [x for piece in own["piece"] for x in pieces[k, piece]] == ids.tolist()
         assert own["length"].sum() == len(ids) and (own["length"][1:] == 64).all()
         assert [zlib.crc32(ids[s:s + n].tobytes()) for s, n in zip(own["start"], own["length"])] == own["ids_crc32"].tolist()
     rows = rows.sort_values(["sequence_id", "offset"])
@@ -153,4 +156,5 @@ def test_pipeline(spark, data_dir):
     import corpus_pipeline
 
     placed = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
+    assert placed.where("size(ids) = length").count() == placed.count()
     assert placed.count() > 0 and placed.groupBy("sequence_id").agg(F.sum("length").alias("n")).agg(F.max("n")).first()[0] <= 2048

@@ -16,8 +16,13 @@ def _with_decision(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told."""
-    model = languages.learn_languages(docs.where(~held_out()))
+    """Drop documents without text or letters, which have no language.
+
+    If no document names a language to learn from, all others stay.
+    """
+    model = languages.learn_languages(docs.where(~held_out() & (F.col("lang") != languages.UNKNOWN)))
+    if not model[0]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return languages.with_language(docs, model).where(F.col("_lang") != languages.UNKNOWN).drop("_lang")
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from possum.llm import chat, languages, mixing, packing, privacy, queries, toxicity
+from possum.llm import chat, languages, mixing, packing, privacy, queries, stages, toxicity
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -152,6 +152,12 @@ def test_empty_table(spark, operator):
     assert operator(_docs(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_documents_without_language_labels_stay(spark, lang):
+    docs = _docs(spark, ["the dog", None, "12 !", "", "é"]).withColumn("lang", F.lit(lang).cast("string"))
+    assert sorted(r.doc_id for r in stages.known_language(spark, docs, "").collect()) == [0, 4]
+
+
 def test_pipeline(spark, data_dir):
     import corpus_pipeline
 

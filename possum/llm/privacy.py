@@ -162,6 +162,32 @@ def find_private(docs: DataFrame) -> DataFrame:
         "doc_id", F.when(F.col("more").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "more"))).alias("spans"))
 
 
+def without_private(docs: DataFrame, generalise: bool = True) -> DataFrame:
+    """The rows of ``docs`` with all their columns, personal data in ``text`` replaced by its kind.
+
+    A span becomes ``[email]``, ``[ip]`` and so on, or nothing if ``generalise`` is false. Spans
+    that overlap become one, named after the first.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64(F.coalesce("text", F.lit(""))))
+    found = (find_private(keyed.select(F.col("_key").alias("doc_id"), "text")).where(F.size("spans") > 0)
+             .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_key"), F.col("spans").alias("_spans")))
+    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_replaced(F.col("text"), F.col("_spans"), generalise))
+    return keyed.join(found, "_key", "left").withColumn("text", text).select(docs.columns)
+
+
+def _replaced(text: Column, spans: Column, generalise: bool) -> Column:
+    """``text`` with each of its ``spans``, in order of start, replaced."""
+    def add(done: Column, span: Column) -> Column:
+        name = F.concat(F.lit("["), span["kind"], F.lit("]")) if generalise else F.lit("")
+        piece = F.concat(F.substring(text, done["at"] + 1, span["start"] - done["at"]), name)
+        pieces = F.when(span["start"] >= done["at"], F.concat(done["pieces"], F.array(piece))).otherwise(done["pieces"])
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), pieces.alias("pieces"))
+
+    empty = F.expr("struct(0 as at, cast(array() as array<string>) as pieces)")
+    return F.aggregate(spans, empty, add, lambda done: F.concat(
+        F.array_join(done["pieces"], ""), F.substring(text, done["at"] + 1, F.char_length(text))))
+
+
 def spans_text(spans: Column) -> Column:
     """``kind:start:end`` of each span, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")

@@ -16,7 +16,6 @@ a hundred.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -123,33 +122,37 @@ def _repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for key, text, spans in zip(batch.column("key").to_pylist(), batch.column("text"), batch.column("spans").to_pylist()):
-            raw, kept, end, removed, count = text.as_py().encode("utf-8"), [], 0, 0, 0
-            for span in sorted((s["start"], s["end"]) for s in spans):
-                if span[0] > end or not count:
-                    kept.append(raw[end:span[0]])
-                    count += 1
-                    end = span[0]
-                removed += max(0, span[1] - end)
-                end = max(end, span[1])
-            kept = b"".join([*kept, raw[end:]])
-            rows.append((key, removed, count, hashlib.sha256(kept).hexdigest()))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.string()))],
-            names=["key", "n_removed", "n_spans", "kept_sha256"])
+        for part in slices(batch, "text"):
+            rows = []
+            for doc_id, text, spans in zip(*(part.column(c) for c in ("doc_id", "text", "spans"))):
+                raw, removed = text.as_py().encode("utf-8"), []
+                for start, end in sorted((s["start"], s["end"]) for s in spans.as_py() or ()):
+                    if removed and start <= removed[-1]["end"]:
+                        removed[-1]["end"] = max(end, removed[-1]["end"])
+                    else:
+                        removed.append({"start": start, "end": end})
+                edges = [0, *(x for s in removed for x in (s["start"], s["end"])), len(raw)]
+                kept = [raw[a:b] for a, b in zip(edges[::2], edges[1::2])]
+                rows.append((doc_id.as_py(), len(raw), removed, b"".join(kept), "".join(x.decode("utf-8", "ignore") for x in kept)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), _SPANS, pa.binary(), pa.string()))],
+                names=["doc_id", "n_bytes", "removed", "kept", "text"])
+
+
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """What is left of every row of ``docs`` (``doc_id``, ``text``) without repeated passages.
 
-    Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
-    ``kept_sha256`` of the bytes left, in UTF-8. A null text is empty. A text of ``LENGTH`` bytes
-    or more that has an exact copy goes whole. Other columns are ignored.
+    Returns ``doc_id``, ``n_bytes``, ``removed`` (maximal removed runs of bytes, as ``start`` and
+    exclusive ``end``), ``kept`` (the bytes left, in UTF-8) and ``text`` (the same as text, without
+    characters that a run cuts in two). A null text is empty. A text of ``LENGTH`` bytes or more
+    that has an exact copy goes whole. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
-    rows = stored(texts.select("doc_id", "key", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("whole")), "text-keys")
-    copied = rows.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1")
+    copied = (texts.groupBy("key").agg(F.count("*").alias("copies"), F.max(F.octet_length("text")).cast("long").alias("end"))
+              .where((F.col("copies") > 1) & (F.col("end") >= LENGTH)).select("key", F.lit(0).cast("long").alias("start"), "end"))
 
     sample = stored(texts.select("key", "text").mapInArrow(_suffixes, "bucket long, stretch long, key long, first long, last long"), "suffixes")
     shared = sample.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
@@ -167,12 +170,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ends = (open_texts.join(wanted, "key").mapInArrow(_strings, "bucket long, key long, first long, strings binary")
             .repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(_repeated_strings, "key long, start long, end long"))
-    spans = equal.unionByName(ends).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    left = open_texts.join(spans, "key").mapInArrow(_remove, "key long, n_removed long, n_spans long, kept_sha256 string")
-
-    gone = F.col("copies").isNotNull() & (F.col("n_bytes") >= LENGTH)
-    return rows.join(copied, "key", "left").join(left, "key", "left").select(
-        "doc_id", "n_bytes",
-        F.when(gone, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
-        F.when(gone, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
-        F.when(gone, hashlib.sha256(b"").hexdigest()).otherwise(F.coalesce("kept_sha256", "whole")).alias("kept_sha256"))
+    spans = equal.unionByName(ends).unionByName(copied).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return texts.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
+        _remove, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary, text string")

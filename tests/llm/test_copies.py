@@ -101,8 +101,10 @@ def test_repeated_passages(spark, texts):
                 gone[i:i + 400] = True
         kept = bytes(b for b, g in zip(text, gone) if not g)
         runs = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
-        assert (got[k].n_bytes, got[k].n_removed, got[k].n_spans) == (len(text), gone.sum(), runs), k
-        assert got[k].kept_sha256 == hashlib.sha256(kept).hexdigest()
+        removed = [s.end - s.start for s in got[k].removed]
+        assert (got[k].n_bytes, sum(removed), len(removed)) == (len(text), gone.sum(), runs), k
+        assert all(gone[s.start:s.end].all() for s in got[k].removed)
+        assert got[k].kept == kept and got[k].text == kept.decode()
 
 
 @pytest.mark.parametrize("block_rows", [vectors.BLOCK, 4])

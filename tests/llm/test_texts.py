@@ -85,6 +85,15 @@ def test_private_spans(spark):
     assert got == {k: ",".join(_private(t or "")) for k, t in enumerate(texts)}
 
 
+def test_private_data_is_replaced(spark):
+    """Made-up addresses and numbers."""
+    docs = _docs(spark, [None, "none", "😀 a@b.cc, 1.2.3.4!", "a@b.cc", "a@b.cc", "4111 1111 1111 1111 x", "1.2.3.4@b.cc."])
+    named = {r.doc_id: r.text for r in privacy.without_private(docs).collect()}
+    assert named == {0: None, 1: "none", 2: "😀 [email], [ip]!", 3: "[email]", 4: "[email]", 5: "[card] x", 6: "[email]."}
+    gone = {r.doc_id: r.text for r in privacy.without_private(docs, generalise=False).collect()}
+    assert gone == {0: None, 1: "none", 2: "😀 , !", 3: "", 4: "", 5: " x", 6: "."}
+
+
 def test_disclosing_words(spark):
     """A made-up name that only stands next to one made-up address is marked too."""
     filler = ["alpha beta gamma delta", "one more thing entirely", "some other words here", "last of them all"]

@@ -11,7 +11,7 @@ a hundred.
 2. Each suffix stands for the strings that chose it, one stretch of text. Equal stretches are
    found by their hash, the rank of the suffix that settles long ties at once.
 3. What is left is the ends of passages. Buckets are sorted and taken one after the other, and
-   the strings of each stretch are compared one by one. Very large buckets are cut by string.
+   the strings of each stretch are compared one by one. Strings of very large buckets are counted.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from possum.llm.tables import stored
 
 LENGTH = 400
 SEED = 200
-#: Buckets of more stretches than this are cut by string.
+#: The strings of buckets of more stretches than this are counted.
 LARGE_BUCKET = 5000
 _PLACE_BITS = np.uint64(32)
 
@@ -67,21 +67,30 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["bucket", "stretch", "key", "first", "last"])
 
 
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the strings of each wanted stretch; one row per string for large buckets."""
+def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple[dict, np.ndarray]]]]:
+    """Key of each text and its wanted stretches, each with the hashes of its strings."""
     for batch in batches:
         for key, text, wanted in zip(batch.column("key").to_pylist(), batch.column("text"), batch.column("wanted").to_pylist()):
             hashes = mix(window_hashes(running_sums(np.frombuffer(text.as_py().encode("utf-8"), dtype=np.uint8)), LENGTH))
-            rows = []
-            for x in wanted:
-                own = hashes[x["first"]:x["last"] + 1]
-                if x["members"] <= LARGE_BUCKET:
-                    rows.append((x["bucket"], key, x["first"], own.tobytes()))
-                else:
-                    rows.extend((int(h), key, x["first"] + k, h.tobytes()) for k, h in enumerate(own.view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                names=["bucket", "key", "first", "strings"])
+            yield key, [(x, hashes[x["first"]:x["last"] + 1]) for x in wanted]
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the strings of each wanted stretch."""
+    for key, wanted in _wanted(batches):
+        rows = [(x["bucket"], key, x["first"], own.tobytes()) for x, own in wanted]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
+            names=["bucket", "key", "first", "strings"])
+
+
+def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each string of each wanted stretch."""
+    for key, wanted in _wanted(batches):
+        strings = np.concatenate([own for _, own in wanted]).view(np.int64)
+        starts = np.concatenate([x["first"] + np.arange(len(own)) for x, own in wanted])
+        yield pa.RecordBatch.from_arrays([pa.array(strings), pa.array(np.full(len(starts), key)), pa.array(starts)],
+                                         names=["string", "key", "start"])
 
 
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,11 +174,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # one text for each key that still matters
     open_texts = stored(texts.select("key", "text").join(sample.select("key").distinct(), "key").dropDuplicates(["key"]), "open-texts")
     several = stretches.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    wanted = (stretches.join(several, "bucket").select("bucket", "members", "one.*")
-              .groupBy("key").agg(F.collect_list(F.struct("bucket", "first", "last", "members")).alias("wanted")))
-    ends = (open_texts.join(wanted, "key").mapInArrow(_strings, "bucket long, key long, first long, strings binary")
+    wanted = stretches.join(several, "bucket").select("bucket", "members", "one.*")
+
+    def with_wanted(rows: DataFrame) -> DataFrame:
+        return open_texts.join(rows.groupBy("key").agg(F.collect_list(F.struct("bucket", "first", "last")).alias("wanted")), "key")
+
+    ends = (with_wanted(wanted.where(F.col("members") <= LARGE_BUCKET)).mapInArrow(_strings, "bucket long, key long, first long, strings binary")
             .repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(_repeated_strings, "key long, start long, end long"))
+    # a string of a large bucket can stand in any share of all texts: it is counted, never gathered
+    single = stored(with_wanted(wanted.where(F.col("members") > LARGE_BUCKET)).mapInArrow(_single_strings, "string long, key long, start long"), "strings")
+    twice = single.groupBy("string").agg(F.count("*").alias("times")).where("times > 1").select("string")
+    ends = ends.unionByName(single.join(twice, "string").select("key", "start", (F.col("start") + LENGTH).alias("end")))
     spans = equal.unionByName(ends).unionByName(copied).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return texts.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
         _remove, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary, text string")

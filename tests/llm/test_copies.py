@@ -87,7 +87,9 @@ def test_near_copies(spark, monkeypatch, texts, rare, common):
     assert got == {k: (len(sets[k]), want[k]) for k in sets}
 
 
-def test_repeated_passages(spark, texts):
+@pytest.mark.parametrize("large_bucket", [repeats.LARGE_BUCKET, 2])
+def test_repeated_passages(spark, monkeypatch, texts, large_bucket):
+    monkeypatch.setattr(repeats, "LARGE_BUCKET", large_bucket)
     raw = {k: (t or "").encode() for k, t in texts}
     seen: dict[bytes, int] = {}
     for text in raw.values():

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from possum.llm.hashing import mix, running_sums, substring_hashes, window_hashes
@@ -31,6 +31,7 @@ LENGTH = 400
 SEED = 200
 #: The strings of buckets of more stretches than this are counted.
 LARGE_BUCKET = 5000
+_SPANS = "array<struct<start:long,end:long>>"
 _PLACE_BITS = np.uint64(32)
 
 
@@ -129,26 +130,26 @@ def _repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield compare(pa.Table.from_batches(held))
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Maximal runs of the spans of each key."""
     for batch in batches:
-        for part in slices(batch, "text"):
-            rows = []
-            for doc_id, text, spans in zip(*(part.column(c) for c in ("doc_id", "text", "spans"))):
-                raw, removed = text.as_py().encode("utf-8"), []
-                for start, end in sorted((s["start"], s["end"]) for s in spans.as_py() or ()):
-                    if removed and start <= removed[-1]["end"]:
-                        removed[-1]["end"] = max(end, removed[-1]["end"])
-                    else:
-                        removed.append({"start": start, "end": end})
-                edges = [0, *(x for s in removed for x in (s["start"], s["end"])), len(raw)]
-                kept = [raw[a:b] for a, b in zip(edges[::2], edges[1::2])]
-                rows.append((doc_id.as_py(), len(raw), removed, b"".join(kept), "".join(x.decode("utf-8", "ignore") for x in kept)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), _SPANS, pa.binary(), pa.string()))],
-                names=["doc_id", "n_bytes", "removed", "kept", "text"])
+        rows = []
+        for spans in batch.column("spans").to_pylist():
+            removed: list[dict] = []
+            for start, end in sorted((s["start"], s["end"]) for s in spans):
+                if removed and start <= removed[-1]["end"]:
+                    removed[-1]["end"] = max(end, removed[-1]["end"])
+                else:
+                    removed.append({"start": start, "end": end})
+            rows.append(removed)
+        spans = pa.array(rows, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+        yield pa.RecordBatch.from_arrays([batch.column("key"), spans], names=["key", "removed"])
 
 
-_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+def _whole_characters(piece: Column) -> Column:
+    """A piece of UTF-8 bytes as text, without the characters that its ends cut in two."""
+    halves = r"^[\x80-\xBF]+|(?:[\xC2-\xF4]|[\xE0-\xF4][\x80-\xBF]|[\xF0-\xF4][\x80-\xBF]{2})\z"
+    return F.encode(F.regexp_replace(F.decode(piece, "ISO-8859-1"), halves, ""), "ISO-8859-1").cast("string")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -187,5 +188,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     twice = single.groupBy("string").agg(F.count("*").alias("times")).where("times > 1").select("string")
     ends = ends.unionByName(single.join(twice, "string").select("key", "start", (F.col("start") + LENGTH).alias("end")))
     spans = equal.unionByName(ends).unionByName(copied).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return texts.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
-        _remove, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary, text string")
+    removed = spans.mapInArrow(_merged, f"key long, removed {_SPANS}")
+    raw, size = F.col("text").cast("binary"), F.octet_length("text").cast("long")
+    pieces = F.zip_with(F.concat(F.array(F.lit(0).cast("long")), F.col("removed.end")), F.concat(F.col("removed.start"), F.array(size)),
+                        lambda start, end: F.substring(raw, (start + 1).cast("int"), (end - start).cast("int")))
+    whole = F.col("removed").isNull()
+    return texts.join(removed, "key", "left").select(
+        "doc_id", size.alias("n_bytes"), F.coalesce("removed", F.array().cast(_SPANS)).alias("removed"),
+        F.when(whole, raw).otherwise(F.aggregate(pieces, F.lit("").cast("binary"), lambda kept, piece: F.concat(kept, piece))).alias("kept"),
+        F.when(whole, F.col("text")).otherwise(F.array_join(F.transform(pieces, _whole_characters), "")).alias("text"))

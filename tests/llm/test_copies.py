@@ -109,6 +109,12 @@ def test_repeated_passages(spark, monkeypatch, texts, large_bucket):
         assert got[k].kept == kept and got[k].text == kept.decode()
 
 
+def test_passage_that_starts_inside_a_character(spark):
+    passage = _words(random.Random(6), 200)[:399]
+    rows = repeats.remove_repeats(_docs(spark, [(1, "ab\u00e9" + passage + "\u00e9"), (2, "cd\u0129" + passage + "\u20ac")])).collect()
+    assert {r.doc_id: (bytes(r.kept), r.text) for r in rows} == {1: (b"ab\xc3\xc3\xa9", "ab\u00e9"), 2: (b"cd\xc4\xe2\x82\xac", "cd\u20ac")}
+
+
 @pytest.mark.parametrize("block_rows", [vectors.BLOCK, 4])
 def test_near_vectors(spark, monkeypatch, block_rows):
     monkeypatch.setattr(vectors, "BLOCK", block_rows)

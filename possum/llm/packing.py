@@ -1,9 +1,12 @@
 """Packing of texts into token sequences of a fixed length, as few as possible.
 
-Texts are encoded where they are read, and their ids travel once, to be ranked. The packing is
-planned on the number of pieces of each length, which the sequence length bounds, so one plan
-serves any number of texts: a pattern of lengths is chosen for one sequence and repeated as
-often as the counts allow.
+Texts are encoded where they are read and packed there at once, in blocks of some million ids.
+Only sequences that a block fills to the last id are final. What would stand in the others, a few
+of each block, is gathered from all blocks and packed again together with some short pieces, so
+nearly all ids stay where they are and next to no room is lost between blocks.
+
+A packing is planned on the number of pieces of each length: a pattern of lengths is chosen for
+one sequence and repeated as often as the counts allow.
 
 A pattern is chosen by best-two-fit: fill the sequence greedily with the longest pieces that
 fit, then replace its smallest piece by two unpacked ones that fit the widened gap more tightly.
@@ -13,11 +16,13 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from possum.llm.ragged import slices
@@ -25,6 +30,9 @@ from possum.llm.tables import stored
 from possum.llm.tokens import TokenEncoder
 
 _ENCODERS: dict[str, TokenEncoder] = {}
+BLOCK_IDS = 8_000_000
+SHORT = 8  # every second piece below this part of a sequence waits for the gaps that blocks leave
+ROWS_PER_BATCH = 2_000
 _PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 
 
@@ -110,41 +118,66 @@ def _best_pair(left: np.ndarray, used: dict[int, int], smallest: int, room: int)
     return (int(lengths[best]), int(partner[best])) if total[best] > smallest else None
 
 
+def _placed(lengths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sequence and offset of every piece, and the ids that each sequence holds."""
+    counts = np.bincount(lengths, minlength=most + 1)
+    plan = plan_packing(counts, most).sort_values(["length", "first"])
+    order = np.argsort(lengths, kind="stable")
+    rank = np.empty(len(lengths), dtype=np.int64)
+    rank[order] = np.arange(len(lengths)) - (np.cumsum(counts) - counts)[lengths[order]]
+    row = np.searchsorted((plan["length"] * 2**32 + plan["first"]).to_numpy(), lengths * 2**32 + rank, side="right") - 1
+    first, each, start, offset = (plan[name].to_numpy()[row] for name in ("first", "each", "sequence", "offset"))
+    sequence = start + (rank - first) // each
+    return sequence, offset + (rank - first) % each * lengths, np.bincount(sequence, weights=lengths)
+
+
+def _pack(pieces: DataFrame, most: int, final: bool) -> DataFrame:
+    """Pieces with their places, block by block.
+
+    Unless ``final``, pieces whose sequence has room left get no place. Final sequences have
+    negative numbers, so that both kinds can stand together.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, block, n_ids = TaskContext.get().partitionId() * 2**32, [], 0
+
+        def packed() -> Iterator[pa.RecordBatch]:
+            nonlocal number
+            table = pa.Table.from_batches(block)
+            lengths = table.column("length").to_numpy()
+            open_ = np.zeros(len(lengths), dtype=bool)
+            if not final:
+                open_[::2] = lengths[::2] < most // SHORT
+            sequence, offset = np.zeros((2, len(lengths)), dtype=np.int64)
+            sequence[~open_], offset[~open_], filled = _placed(lengths[~open_], most)
+            if not final:
+                open_ |= filled[sequence] < most
+            numbers = -1 - number - sequence if final else number + sequence
+            number += len(filled)
+            table = table.append_column("sequence_id", pa.array(numbers, pa.int64(), mask=open_)).append_column(
+                "offset", pa.array(offset, pa.int64(), mask=open_))
+            yield from table.combine_chunks().to_batches(max_chunksize=ROWS_PER_BATCH)
+
+        for batch in batches:
+            if batch.num_rows:
+                block.append(batch)
+                n_ids += len(batch.column("ids").flatten())
+            if n_ids >= BLOCK_IDS:
+                yield from packed()
+                block, n_ids = [], 0
+        if block:
+            yield from packed()
+
+    return pieces.mapInArrow(pack, _PIECES + ", sequence_id long, offset long")
+
+
 def pack_texts(docs: DataFrame, tokenizer_file: str, most: int = 2048) -> DataFrame:
     """Every piece of every text of ``docs`` (``doc_id``, ``text``) with its place.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids`` (the piece's token ids),
-    ``sequence_id`` and ``offset``. A null or empty text is the end id alone. Pieces of one length are ranked in
-    blocks, so that a length that most pieces have does not meet in one task.
+    ``sequence_id`` and ``offset``. A null or empty text is the end id alone.
     """
-    pieces = stored(text_pieces(docs, tokenizer_file, most)
-                    .withColumn("block", F.spark_partition_id() * 1000 + F.floor(F.monotonically_increasing_id() % 2**33 / 50_000).cast("int")),
-                    "pieces")
-    blocks = pieces.groupBy("length", "block").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = stored(blocks.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))), "piece-blocks")
-    counts = np.zeros(most + 1, dtype=np.int64)
-    for row in blocks.groupBy("length").agg(F.sum("n").alias("n")).collect():  # at most ``most`` rows
-        counts[row.length] = row.n
-    plan = plan_packing(counts, most)
-    shared = docs.sparkSession.sparkContext.broadcast(
-        {length: rows.to_dict("series") for length, rows in plan.groupby("length")})
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths, ranks = batch.column("length").to_numpy(), batch.column("rank").to_numpy()
-            sequence, offset = np.zeros(len(ranks), dtype=np.int64), np.zeros(len(ranks), dtype=np.int64)
-            for length, at in pd.Series(lengths).groupby(lengths).indices.items():
-                rows, rank = shared.value[length], ranks[at]
-                row = np.searchsorted(rows["first"].to_numpy(), rank, side="right") - 1
-                first, each, start, place = (rows[c].to_numpy()[row] for c in ("first", "each", "sequence", "offset"))
-                sequence[at] = start + (rank - first) // each
-                offset[at] = place + (rank - first) % each * length
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sequence), pa.array(offset)],
-                                             names=[*batch.schema.names[:-1], "sequence_id", "offset"])
-
-    inside = Window.partitionBy("length", "block").orderBy("doc_id", "piece")
-    ranked = (pieces.join(blocks.select("length", "block", "before"), ["length", "block"])
-              .withColumn("rank", F.col("before") + F.row_number().over(inside) - 1)
-              .select("doc_id", "piece", "start", "length", "ids", "rank"))
-    return ranked.mapInArrow(place, _PIECES + ", sequence_id long, offset long")
+    pieces = stored(_pack(text_pieces(docs, tokenizer_file, most), most, final=False), "pieces")
+    left = pieces.where("sequence_id is null").drop("sequence_id", "offset")
+    blocks = ceil((left.agg(F.sum("length")).first()[0] or 1) / BLOCK_IDS)
+    packed = _pack(left.repartition(blocks, "doc_id", "piece"), most, final=True)
+    return pieces.where("sequence_id is not null").unionByName(packed)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from possum.llm import chat, exact_copies, languages, mixing, near_copies, packing, privacy, repeats, toxicity, vectors
+from possum.llm import chat, exact_copies, languages, mixing, near_copies, packing, pieces, privacy, repeats, toxicity, vectors
 
 
 def _table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
@@ -67,6 +67,18 @@ def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(found, pa.int64()) if name == "ids_crc32" else batch.column(k) for k, name in enumerate(names)], names=names)
 
 
+def piece_model_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def sentence_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Piece ids of every document, and the text that they spell, as digests."""
+    encoded = pieces.encode_pieces(_table(spark, corpus_dir, "documents"), piece_model_file())
+    return pieces.decode_pieces(encoded, piece_model_file()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"), F.element_at("offsets", -1).cast("long").alias("n_bytes"))
+
+
 def near_text_copies(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Class of near copies of every document."""
     return near_copies.near_copies(_table(spark, corpus_dir, "documents"))

@@ -138,7 +138,7 @@ def test_packing(spark):
     rng = np.random.default_rng(4)
     texts = [None, "", "<|endoftext|> it's  two\n\nlines ", "one  <|endoftext|><|endoftext|>\n two <|endoftext", *(" ".join(["word", "x1,"] * int(n)) for n in rng.integers(1, 90, 150))]
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    packed = packing.pack_texts(_docs(spark, texts), TOKENIZER, 64).localCheckpoint()
+    packed = packing.pack_texts(_docs(spark, texts), TOKENIZER, 64).checkpoint()
     rows = queries.piece_checksums(packed).toPandas()
     pieces = {(r.doc_id, r.piece): r.ids for r in packed.collect()}
     for k, text in enumerate(texts):

@@ -11,19 +11,35 @@ those aggregates.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from possum.operators.relational import buyers_strings, product_buyer_pairs_with_entries
+from possum.functions.labels import buyer_entry
+from possum.operators.relational import buyers_strings
 from possum.plans.pos import PosTables
 
 PAIR = ["order_id", "product_id"]
 
 
+def number_of(changes: DataFrame) -> list[str]:
+    """The columns that number a change: ``seq``, after the place of its feed where feeds are joined."""
+    return ["feed", "seq"] if "feed" in changes.columns else ["seq"]
+
+
+def joined_feeds(feeds: list[DataFrame]) -> DataFrame:
+    """Several change feeds as one, in which every change of a feed comes before those of the next.
+
+    ``feed`` is the place of a change's feed; its number there is kept.
+    """
+    placed = [feed.withColumn("feed", F.lit(place)) for place, feed in enumerate(feeds)]
+    return reduce(DataFrame.unionByName, placed)
+
+
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """One row per change number (replayed copies are identical rows)."""
-    return changes.dropDuplicates(["seq"])
+    return changes.dropDuplicates(number_of(changes))
 
 
 def net_line_changes(changes: DataFrame) -> DataFrame:
@@ -50,21 +66,21 @@ def kept_line_changes(changes: DataFrame) -> DataFrame:
     gives the same as keeping from all changes at once, in whatever order they arrive: a late
     delete may uncover any insert that came after it, so all of those stay.
     """
-    last_delete = changes.groupBy(*PAIR).agg(
-        F.max(F.when(F.col("op") == "delete", F.col("seq"))).alias("last_delete"))
-    deciding = F.col("last_delete").isNull() | (F.col("seq") >= F.col("last_delete"))
-    return (changes.select("seq", "op", *PAIR, "quantity").join(last_delete, PAIR, "inner")
-            .filter(deciding).select("seq", "op", *PAIR, "quantity").distinct())
+    number, columns = F.struct(*number_of(changes)), [*number_of(changes), "op", *PAIR, "quantity"]
+    last_delete = changes.groupBy(*PAIR).agg(F.max(F.when(F.col("op") == "delete", number)).alias("last_delete"))
+    deciding = F.col("last_delete").isNull() | (number >= F.col("last_delete"))
+    return changes.select(columns).join(last_delete, PAIR, "inner").filter(deciding).select(columns).distinct()
 
 
 def line_change_summary(kept: DataFrame) -> DataFrame:
     """Per changed pair of ``kept_line_changes``: its last delete and the first insert after it
     (or its first insert when it had no delete). One aggregation that combines map-side."""
-    insert = F.when(F.col("op") == "insert", F.struct("seq", "quantity"))
+    number = F.struct(*number_of(kept))
+    insert = F.when(F.col("op") == "insert", F.struct(number.alias("number"), "quantity"))
     return kept.groupBy(*PAIR).agg(
-        F.max(F.when(F.col("op") == "delete", F.col("seq"))).alias("last_delete"),
+        F.max(F.when(F.col("op") == "delete", number)).alias("last_delete"),
         F.min(insert).alias("ins"),
-    ).select(*PAIR, "last_delete", F.col("ins.seq").alias("insert_seq"),
+    ).select(*PAIR, "last_delete", F.col("ins.number").alias("insert_number"),
              F.col("ins.quantity").alias("insert_quantity"))
 
 
@@ -89,7 +105,7 @@ def resolve_lines(pos: PosTables, initial: DataFrame, summary: DataFrame) -> Dat
     merged = current.join(summary, PAIR, "full_outer")
     present = F.col("_present").isNotNull()
     has_delete = F.col("last_delete").isNotNull()
-    inserted = F.col("insert_seq").isNotNull() & F.col("valid")
+    inserted = F.col("insert_number").isNotNull() & F.col("valid")
     exists_after = (
         F.when(has_delete, inserted)
         .when(present, F.lit(True))
@@ -140,7 +156,8 @@ def previous_ops(changes: DataFrame, chunk: int = 1 << 16) -> DataFrame:
     window over (pair, chunk) gives the previous op inside a chunk, and a second, much smaller
     window over each pair's per-chunk last ops carries the op across chunk boundaries.
     """
-    chunked = changes.withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk)))
+    feed = number_of(changes)[:-1]
+    chunked = changes.withColumn("_chunk", F.struct(*feed, F.floor(F.col("seq") / F.lit(chunk)).alias("chunk")))
     inside = Window.partitionBy(*PAIR, "_chunk").orderBy("seq")
     local = chunked.withColumn("_prev", F.lag("op").over(inside))
     across = Window.partitionBy(*PAIR).orderBy("_chunk")
@@ -186,7 +203,7 @@ def rejected_line_changes(pos: PosTables, changes: DataFrame) -> DataFrame:
         .when(~is_insert & ~exists, "line_missing")
     )
     return facts.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
-        "seq", "ts", "op", *PAIR, "quantity", "reason")
+        *number_of(changes), "ts", "op", *PAIR, "quantity", "reason")
 
 
 def accepted_inserts(pos: PosTables, changes: DataFrame) -> DataFrame:
@@ -211,32 +228,42 @@ def deleted_lines(pos: PosTables, changes: DataFrame) -> DataFrame:
     return pos.orderline.join(deletes, PAIR, "left_semi")
 
 
-def refresh_product_buyers(stored: DataFrame, pos_after: PosTables, touched_products: DataFrame) -> DataFrame:
-    """Recompute the buyers string of the touched products that are already stored; keep
-    every other stored row as it is. Products not stored never appear."""
-    touched = touched_products.select(F.col("product_id").alias("productID")).distinct()
-    targets = stored.select("productID").join(touched, "productID", "left_semi")
-    products = pos_after.product.join(
-        targets.withColumnRenamed("productID", "id"), "id", "left_semi")
-    lines = pos_after.orderline.join(
-        targets.withColumnRenamed("productID", "product_id"), "product_id", "left_semi")
-    refreshed = buyers_strings(products, product_buyer_pairs_with_entries(pos_after, lines))
-    kept = stored.join(touched, "productID", "left_anti")
-    return kept.unionByName(refreshed.select(stored.columns))
+def buyer_support(pos: PosTables, lines: DataFrame | None = None) -> DataFrame:
+    """How many order lines (``lines``; default: all) make each customer a buyer of a product."""
+    orders = pos.order.filter(F.col("customer_id").isNotNull()).select(F.col("id").alias("order_id"), "customer_id")
+    lines = pos.orderline if lines is None else lines
+    return lines.join(orders, "order_id", "inner").groupBy("product_id", "customer_id").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def support_changes(pos: PosTables, support: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """Buyers of whose lines some came or went: ``lines`` after the change and ``before``."""
+    delta = buyer_support(pos, added).unionByName(
+        buyer_support(pos, removed).withColumn("lines", -F.col("lines"))).groupBy("product_id", "customer_id").agg(F.sum("lines").alias("delta"))
+    before = F.coalesce("lines", F.lit(0))
+    return delta.filter("delta != 0").join(support, ["product_id", "customer_id"], "left").select(
+        "product_id", "customer_id", (before + F.col("delta")).alias("lines"), before.alias("before"))
 
 
-def refresh_buyers_on_insert(stored: DataFrame, pos: PosTables, changes: DataFrame) -> DataFrame:
-    """Stored product-buyers table after the feed's accepted inserts are added."""
-    added = accepted_inserts(pos, changes)
-    after = pos.with_orderline(pos.orderline.unionByName(added))
-    return refresh_product_buyers(stored, after, added.select("product_id"))
+def support_after(support: DataFrame, changed: DataFrame) -> DataFrame:
+    """The support counts after ``support_changes``; counts of zero go."""
+    return support.join(changed, ["product_id", "customer_id"], "left_anti").unionByName(
+        changed.filter("lines > 0").select("product_id", "customer_id", "lines"))
 
 
-def refresh_buyers_on_delete(stored: DataFrame, pos: PosTables, changes: DataFrame) -> DataFrame:
-    """Stored product-buyers table after the feed's deletes of existing lines."""
-    gone = deleted_lines(pos, changes)
-    after = pos.with_orderline(pos.orderline.join(gone.select(*PAIR), PAIR, "left_anti"))
-    return refresh_product_buyers(stored, after, gone.select("product_id"))
+def refresh_product_buyers(stored: DataFrame, pos: PosTables, support: DataFrame, changed: DataFrame) -> DataFrame:
+    """The stored product-buyers table after a change of ``support`` (given as it is afterwards).
+
+    Only products that won their first line of a customer or lost their last one get a new buyers
+    string, from the counts alone; all other stored rows stay. Products not stored never appear.
+    """
+    touched = changed.filter("(before = 0) != (lines = 0)").select(F.col("product_id").alias("productID")).distinct()
+    targets = stored.select("productID").join(touched, "productID", "left_semi")
+    products = pos.product.join(targets.withColumnRenamed("productID", "id"), "id", "left_semi")
+    buyers = support.join(targets.withColumnRenamed("productID", "product_id"), "product_id", "left_semi")
+    entries = buyers.join(pos.customer.select(F.col("id").alias("customer_id"), "firstName", "lastName"), "customer_id", "inner").select(
+        "product_id", "customer_id", buyer_entry().alias("entry"))
+    refreshed = buyers_strings(products, entries)
+    return stored.join(targets, "productID", "left_anti").unionByName(refreshed.select(stored.columns))
 
 
 def capture_price_history(updates: DataFrame) -> DataFrame:
@@ -308,8 +335,9 @@ def late_line_changes(feeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def price_history_by_month(log: DataFrame) -> DataFrame:
-    """Per product and month: number of logged price changes, first and last price (by id)."""
-    return log.groupBy("product_id", F.date_format("ts", "yyyy-MM").alias("month")).agg(
+    """Per product and month (in UTC): number of logged price changes, first and last price (by id)."""
+    in_utc = F.to_utc_timestamp("ts", F.current_timezone())  # its local fields are those of UTC
+    return log.groupBy("product_id", F.date_format(in_utc, "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("changes"),
         F.min_by("newPrice", "id").alias("first_price"),
         F.max_by("newPrice", "id").alias("last_price"))

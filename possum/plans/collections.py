@@ -35,12 +35,10 @@ def build_collections(pos: PosTables, summaries: DataFrame | None = None,
     }
 
 
-def publish_collections(collections: dict[str, DataFrame], store: TableStore,
-                        info: dict | None = None, version: int | None = None,
-                        tables: dict[str, DataFrame] | None = None) -> int:
-    """Export every collection as JSON Lines into one new version and publish them together,
-    with any extra Parquet ``tables`` in the same version."""
-    version, attempt = store.begin(version)
+def write_collections(collections: dict[str, DataFrame], store: TableStore, version: int, attempt: str,
+                      tables: dict[str, DataFrame] | None = None) -> dict[str, str]:
+    """Export every collection as JSON Lines, and write any extra Parquet ``tables``, into a
+    version that is being built; returns their locations (the caller commits)."""
     tables = tables or {}
     locations = {name: store.path(name, version, attempt) for name in [*collections, *tables]}
     writes = {locations[name]: (lambda d=docs, t=locations[name]: export_json_lines(d, t))
@@ -48,13 +46,13 @@ def publish_collections(collections: dict[str, DataFrame], store: TableStore,
     writes.update({locations[name]: (lambda d=df, t=locations[name]: d.write.mode("errorifexists").parquet(t))
                    for name, df in tables.items()})
     write_all(writes)
-    return store.commit(version, attempt, locations, info)
+    return locations
 
 
 def read_collection(spark: SparkSession, store: TableStore, name: str,
-                    version: dict | None = None) -> DataFrame:
-    """A published collection, read with its declared schema."""
-    return import_json_lines(spark, store.location(name, version), schemas.COLLECTIONS[name])
+                    version: dict | None = None, schema=None) -> DataFrame:
+    """A published collection, read with its declared schema or with the part of it in ``schema``."""
+    return import_json_lines(spark, store.location(name, version), schema or schemas.COLLECTIONS[name])
 
 
 def collection_counts(spark: SparkSession, store: TableStore, version: dict | None = None) -> DataFrame:
@@ -70,10 +68,9 @@ def collection_counts(spark: SparkSession, store: TableStore, version: dict | No
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def rebuild_and_publish(pos: PosTables, store: TableStore, info: dict | None = None,
-                        version: int | None = None) -> int:
-    """Build the four collections from one snapshot, export them and publish them together
-    (with the ``Custom2Products`` table); returns the published version.
+def rebuild_collections(pos: PosTables, store: TableStore, version: int, attempt: str) -> dict[str, str]:
+    """Build the four collections from one snapshot and write them, with the ``Custom2Products``
+    table, into a version that is being built; returns their locations.
 
     The (month, product) level of the monthly demand is stored as Parquet next to the month
     documents: at scale it is the table to query, since one month document holds a whole
@@ -85,15 +82,21 @@ def rebuild_and_publish(pos: PosTables, store: TableStore, info: dict | None = N
         # Materialize both shared inputs once before the concurrent writes read them.
         summaries.count()
         demand.count()
-        return publish_collections(
-            build_collections(pos, summaries, demand), store, info, version,
-            tables={"Custom2Products": demand},
-        )
+        return write_collections(build_collections(pos, summaries, demand), store, version, attempt,
+                                 tables={"Custom2Products": demand})
     finally:
         summaries.unpersist()
         demand.unpersist()
 
 
+def rebuild_and_publish(pos: PosTables, store: TableStore, info: dict | None = None,
+                        version: int | None = None) -> int:
+    """Build the four collections from one snapshot, export them and publish them together;
+    returns the published version."""
+    version, attempt = store.begin(version)
+    return store.commit(version, attempt, rebuild_collections(pos, store, version, attempt), info)
+
+
 def refresh_collections(spark: SparkSession, pos: PosTables, store: TableStore,
                         info: dict | None = None, version: int | None = None) -> DataFrame:
     """Rebuild the four collections from one snapshot, export and publish them together.

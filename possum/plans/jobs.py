@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from possum import schemas
-from possum.operators import business, changes, documents, normalize, quality, relational
-from possum.plans import collections, maintain, pos as pos_plan
+from possum.operators import business, changes, documents, normalize, planning, quality, relational
+from possum.plans import collections, maintain, pos as pos_plan, questions, sync
 from possum.plans.pos import PosTables
 from possum.session import application_id, work_root
 from possum.sources.feeds import read_change_feed, read_feed_tables
@@ -194,6 +194,18 @@ def approx_distinct_buyers(spark, feed_dir):
     return business.approx_distinct_buyers(pos_tables(spark, feed_dir))
 
 
+def bought_together(spark, feed_dir):
+    return planning.bought_together(pos_tables(spark, feed_dir))
+
+
+def customer_retention(spark, feed_dir):
+    return planning.customer_retention(pos_tables(spark, feed_dir))
+
+
+def stock_shortfall(spark, feed_dir):
+    return planning.stock_shortfall(pos_tables(spark, feed_dir))
+
+
 # Documents and the questions over them.
 
 def product_documents(spark, feed_dir):
@@ -370,3 +382,17 @@ def late_line_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
 def price_history_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Price changes per product and month, read from the stored price log."""
     return changes.price_history_by_month(capture_price_history(spark, feed_dir))
+
+
+def sync_store(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Merge all line and price changes into the loaded store and republish its collections;
+    returns the delivery manifests."""
+    feeds = [read_change_feed(spark, feed_dir, name) for name in ("line_changes", "offline_changes")]
+    return sync.sync_store(fork_store(spark, feed_dir, "sync"), feeds, read_change_feed(spark, feed_dir, "price_updates"))
+
+
+def answer_from_collections(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The standing business questions, answered from freshly published collections."""
+    store = TableStore(spark, work_root(spark, "collections"))
+    collections.rebuild_and_publish(pos_tables(spark, feed_dir), store)
+    return questions.answer_from_collections(store)

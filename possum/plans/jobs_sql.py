@@ -645,3 +645,75 @@ UNION ALL
 SELECT 'domain', feed || '.' || feed_column, CAST(NULL AS VARCHAR), problem, row_count
 FROM ({CHECK_DOMAINS_SQL})
 """
+
+BOUGHT_TOGETHER_SQL = _pos("""
+, n AS (SELECT product_id, count(*) AS orders FROM line_w GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
+       any_value(na.orders) AS orders_a, any_value(nb.orders) AS orders_b,
+       count(*) * CAST((SELECT count(DISTINCT order_id) FROM line_w) AS DOUBLE) / (any_value(na.orders) * any_value(nb.orders)) AS lift
+FROM line_w a JOIN line_w b ON b.order_id = a.order_id AND b.product_id > a.product_id
+JOIN n na ON na.product_id = a.product_id JOIN n nb ON nb.product_id = b.product_id
+GROUP BY a.product_id, b.product_id
+""")
+CUSTOMER_RETENTION_SQL = _pos("""
+, dated AS (SELECT customer_id, datePlaced, min(datePlaced) OVER (PARTITION BY customer_id) AS first
+            FROM ord_w WHERE customer_id IS NOT NULL AND datePlaced IS NOT NULL),
+cohorts AS (SELECT strftime(first, '%Y-%m') AS first_month, count(DISTINCT customer_id) AS n FROM dated GROUP BY 1)
+SELECT d.first_month, d.months_since, count(DISTINCT d.customer_id) AS customers, any_value(c.n) AS new_customers
+FROM (SELECT customer_id, strftime(first, '%Y-%m') AS first_month,
+             CAST(date_diff('month', first, datePlaced) AS INTEGER) AS months_since FROM dated) d
+JOIN cohorts c USING (first_month)
+GROUP BY d.first_month, d.months_since
+""")
+STOCK_SHORTFALL_SQL = _pos("""
+, recent AS (
+  SELECT product_id, sum(quantity) AS units FROM line_w l JOIN ord_w o ON o.id = l.order_id
+  WHERE date_trunc('month', o.datePlaced) >= (SELECT date_trunc('month', max(datePlaced)) - INTERVAL 2 MONTH FROM ord_w)
+  GROUP BY product_id)
+SELECT p.id AS product_id, p.name AS product_name, p.availableQuantity AS available_quantity,
+       CAST(coalesce(r.units, 0) AS BIGINT) AS units_ordered,
+       CAST(CASE WHEN p.availableQuantity IS NOT NULL THEN greatest(coalesce(r.units, 0) - p.availableQuantity, 0) END AS BIGINT) AS shortfall
+FROM prod_w p LEFT JOIN recent r ON r.product_id = p.id
+""")
+
+# The lines after all of line_changes and then all of offline_changes, at the latest saved prices.
+_JOINED_CHANGES = """SELECT * EXCLUDE (feed) REPLACE (row_number() OVER (ORDER BY feed, seq) AS seq)
+         FROM (SELECT DISTINCT 0 AS feed, * FROM line_changes UNION ALL SELECT DISTINCT 1 AS feed, * FROM offline_changes)"""
+
+
+def _after_sync(sql: str) -> str:
+    """The same query over the lines and prices of a store that took up all changes."""
+    saved = APPLY_PRICE_UPDATES_SQL[len(POS_CTES):].replace("FROM prod_w p", "FROM prod_w0 p")
+    sql = _after_changes(sql).replace("SELECT DISTINCT * FROM line_changes", _JOINED_CHANGES)
+    sql = sql.replace("prod_w AS (SELECT", "prod_w0 AS (SELECT", 1)
+    return sql.replace("cust_d AS (", f"prod_w AS ({saved}),\ncust_d AS (", 1)
+
+
+SYNC_STORE_SQL = _after_sync(DELIVERY_MANIFESTS_SQL)
+
+ANSWER_FROM_COLLECTIONS_SQL = _pos(f"""
+, {_SPENT},
+large AS (SELECT lb.customer_name, max(t.order_total) AS largest
+          FROM labels lb JOIN ord_w o ON o.customer_id = lb.customer_id JOIN totals t ON t.order_id = o.id
+          GROUP BY lb.customer_id, lb.customer_name HAVING max(t.order_total) > 9000),
+product_months AS ({MONTHLY_PRODUCT_TOTALS_SQL[len(POS_CTES):]}),
+answers AS (
+  SELECT 'state_customers' AS question, count(*) AS matches, NULL AS name, NULL AS amount
+  FROM labels WHERE regexp_matches(printed_address_2, 'TX')
+  UNION ALL
+  SELECT 'best_customer', (SELECT count(*) FROM spent), (SELECT customer_name FROM spent ORDER BY total_spent DESC, customer_name NULLS LAST LIMIT 1),
+         (SELECT max(total_spent) FROM spent)
+  UNION ALL
+  SELECT 'recall', count(DISTINCT o.customer_id), NULL, NULL FROM line_w l JOIN ord_w o ON o.id = l.order_id JOIN prod_w p ON p.id = l.product_id
+  WHERE p.name = 'Everyday Canvas Market Tote'
+  UNION ALL
+  SELECT 'suspicious_orders', (SELECT count(*) FROM large), (SELECT customer_name FROM large ORDER BY largest DESC, customer_name NULLS LAST LIMIT 1),
+         (SELECT max(largest) FROM large)
+  UNION ALL
+  SELECT 'state_shipments', count(DISTINCT shipping_date), NULL, NULL FROM shipped WHERE state = 'TX'
+  UNION ALL
+  SELECT 'best_product_month', (SELECT count(*) FROM product_months),
+         (SELECT p.name FROM product_months m JOIN prod_w p ON p.id = m.product_id ORDER BY m.total_revenue DESC, m.month, m.product_id LIMIT 1),
+         (SELECT max(total_revenue) FROM product_months))
+SELECT question, matches, name, CAST(amount AS DECIMAL(27,2)) AS amount FROM answers
+""")

@@ -69,6 +69,13 @@ class TableStore:
         found = [v for v in self.versions() if before is None or v["version"] < before]
         return found[-1] if found else None
 
+    def newest(self, before: int | None = None) -> dict:
+        """``latest``, for jobs that cannot start from nothing."""
+        found = self.latest(before)
+        if found is None:
+            raise FileNotFoundError(f"no complete version under {self.root}")
+        return found
+
     def path(self, table: str, version: int, attempt: str) -> str:
         return f"{self.root}/{table}/v={version}/attempt={attempt}"
 

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 FEED_TABLES = ("stg_customers", "stg_products", "stg_orders", "stg_orderlines",
-               "line_changes", "price_updates")
+               "line_changes", "offline_changes", "price_updates")
 
 
 def normalize(value):

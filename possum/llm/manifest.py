@@ -159,7 +159,7 @@ def hash_manifest(docs: DataFrame, presented: dict[str, F.Column] | None = None)
     leaves = docs.select(F.col("source").alias("source"), F.col("doc_id").cast("long").alias("doc_id"),
                          row_digest([F.col(name) for name in COLUMNS]).alias("digest"),
                          row_digest([shown[name] for name in COLUMNS]).alias("presented"))
-    leaves = _numbered(leaves, ["source", "doc_id", "digest", "presented"])
+    leaves = _numbered(stored(leaves, "digests"), ["source", "doc_id", "digest", "presented"])
     # a source is a run of places; its parts are combined before rows look up where it starts
     whole = Window.partitionBy("source")
     runs = leaves.groupBy("source", "part").agg(F.min("place").alias("first"), F.count("*").alias("n")).select(

@@ -6,7 +6,7 @@ pieces of the normalised text are then projected back through that record, so ea
 bytes of the original that it stands for.
 
 No piece holds a ``▁`` after another character, unless the model says otherwise, so a text falls
-apart at its single spaces and the pieces of a word need to be found only once.
+apart at its single spaces, and the pieces of a word are found once for many texts.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -24,12 +25,14 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from possum.llm.ragged import slices, take_ranges
 
 SPACE = "▁"
-_WORD_END = re.compile(f"(?<=[^ {SPACE}]) ")
 _END_SPACES = re.compile(rb"(?: |\xe2\x96\x81)+\Z")
 _ENCODERS: dict[str, PieceEncoder] = {}
-MOST_WORDS = 500_000  # words kept between batches
-DECODED_ROWS = 500
-CHUNK = 2_000_000     # characters of a long text that are cut into words at a time
+SLICE_BYTES = 3_000_000  # texts whose words are looked up together
+
+
+def _has_single_spaces(text: str) -> bool:
+    """Whether a text has words, and one space between any two of them, so that it can be cut there."""
+    return text != "" and text[0] != " " and text[-1] != " " and "  " not in text and SPACE not in text
 
 
 class CharacterMap:
@@ -61,19 +64,6 @@ class CharacterMap:
         return found, new
 
 
-class _Words(dict):
-    """Numbers words as they come up; ``fresh`` holds those whose pieces are still to be found."""
-
-    def __init__(self, known: dict[str, int]):
-        super().__init__(known)
-        self.fresh: list[str] = []
-
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        self.fresh.append(word)
-        return number
-
-
 class PieceEncoder:
     """Gives the ids that the model file's own library gives, and where each piece comes from."""
 
@@ -91,51 +81,26 @@ class PieceEncoder:
         self.library = SentencePieceProcessor(model_proto=model.SerializeToString())
         self.piece_bytes = np.array([0 if piece.type == piece.UNKNOWN else 1 if piece.type == piece.BYTE else len(piece.piece.encode())
                                      for piece in model.pieces], dtype=np.int32)
+        self.source_bytes = np.array([1 if piece.type == piece.BYTE else len(piece.piece.replace(SPACE, " ").encode())
+                                      for piece in model.pieces], dtype=np.int32)
         own = [piece for piece in model.pieces if piece.type == piece.USER_DEFINED]
-        self.by_word = self.prefix and not (self.map.units or self.trims or own) and not any(
+        self.by_word = self.prefix and model.trainer_spec.byte_fallback and not (self.map.units or self.trims or own) and not any(
             SPACE in piece.piece.lstrip(SPACE) for piece in model.pieces)
-        self._forget()
-
-    def _forget(self) -> None:
-        # the space at a text's end leaves an empty word, whose one piece is the space itself
-        self.words = _Words({"": 0})
-        self.ids, self.sizes = np.array([self.library.piece_to_id(SPACE)], dtype=np.int32), np.array([len(SPACE.encode())], dtype=np.int32)
-        self.starts, self.lengths = np.zeros(1, dtype=np.int64), np.ones(1, dtype=np.int64)
 
-    def _pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of normalised texts, the normalised bytes that each piece covers, and pieces per text."""
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of normalised texts, one after the other, and how many each has."""
         rows = self.library.encode(texts, num_threads=1)
         lengths = np.fromiter(map(len, rows), dtype=np.int64, count=len(rows))
-        ids = np.fromiter(chain.from_iterable(rows), dtype=np.int32, count=int(lengths.sum()))
-        sizes = self.piece_bytes[ids]
-        if (sizes == 0).any():  # an unknown piece covers as much as its own text
-            names = chain.from_iterable(self.library.encode(texts, out_type=str, num_threads=1))
-            sizes = np.where(sizes == 0, [len(name.encode()) for name in names], sizes)
-        return ids, sizes, lengths
-
-    def _learn(self) -> None:
-        """Find the pieces of all words that came up since the last time."""
-        if self.words.fresh:
-            ids, sizes, lengths = self._pieces(self.words.fresh)
-            self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
-            self.lengths = np.concatenate((self.lengths, lengths))
-            self.ids, self.sizes = np.concatenate((self.ids, ids)), np.concatenate((self.sizes, sizes))
-            self.words.fresh = []
-
-    def _by_word(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        if len(self.words) > MOST_WORDS:
-            self._forget()
-        found = []
-        for text in texts:
-            numbers, at = [], 0
-            while at <= len(text):
-                cut = _WORD_END.search(text, at + CHUNK) if len(text) - at > CHUNK else None
-                words = _WORD_END.split(text[at:cut.start() if cut else len(text)])
-                numbers.append(np.fromiter(map(self.words.__getitem__, words), dtype=np.int64, count=len(words)))
-                at = cut.end() if cut else len(text) + 1
-            found.append(np.concatenate(numbers))
-        self._learn()
-        return [tuple(take_ranges(values, self.starts[row], self.lengths[row]) for values in (self.ids, self.sizes)) for row in found]
+        return np.fromiter(chain.from_iterable(rows), dtype=np.int32, count=int(lengths.sum())), lengths
+
+    def _by_word(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of texts with single spaces between words, from those of all different words."""
+        words = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        different = words.flatten().dictionary_encode()
+        ids, lengths = self._ids(different.dictionary.to_pylist())
+        starts, number = np.cumsum(lengths) - lengths, different.indices.to_numpy()
+        ends = np.concatenate(([0], np.cumsum(lengths[number])))[words.offsets.to_numpy()]
+        return np.split(take_ranges(ids, starts[number], lengths[number]), ends[1:-1])
 
     def normalise(self, data: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised text without ``▁``, and the source offset of each of its bytes and of its end."""
@@ -157,13 +122,26 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of each text, and one offset more than ids: piece k stands for the original's bytes
         from offset k to offset k + 1."""
-        normal = [self.normalise(text.encode()) for text in texts]
-        if self.by_word:
-            pieces = self._by_word(texts)
-        else:
-            pieces = [self._pieces([data.decode()])[:2] for data, _ in normal]
-        return [(ids, self._project(data, source, sizes)) if data else (ids[:0], np.zeros(1, dtype=np.int64))
-                for (ids, sizes), (data, source) in zip(pieces, normal)]
+        plain = [self.by_word and _has_single_spaces(text) for text in texts]
+        words = iter(self._by_word([text for text, is_plain in zip(texts, plain) if is_plain]) if any(plain) else [])
+        return [self._with_spaces_only(next(words)) if is_plain else self._aligned(text) for text, is_plain in zip(texts, plain)]
+
+    def _with_spaces_only(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Offsets where normalisation only puts a space first, which has no source, and writes ``▁``."""
+        offsets = np.cumsum(np.concatenate(([0], self.source_bytes[ids]))) - 1
+        offsets[0] = 0
+        return ids, offsets
+
+    def _aligned(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Offsets through the record that normalisation keeps."""
+        data, source = self.normalise(text.encode())
+        if not data:
+            return np.empty(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
+        ids, _ = self._ids([data.decode()])
+        sizes = self.piece_bytes[ids]
+        if (sizes == 0).any():  # an unknown piece covers as much as its own text
+            sizes = np.array([len(piece.encode()) for piece in self.library.encode(data.decode(), out_type=str)])
+        return ids, self._project(data, source, sizes)
 
     def _project(self, data: bytes, source: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Source offsets of pieces that cover ``sizes`` bytes of a text whose spaces are ``▁``."""
@@ -171,41 +149,25 @@ class PieceEncoder:
         prefix = np.repeat(source[:1], len(SPACE.encode()) * self.prefix)
         return np.concatenate((prefix, np.repeat(source[:-1], widths), source[-1:]))[np.concatenate(([0], np.cumsum(sizes)))]
 
-    def decode(self, rows: list[list[int]]) -> list[str]:
-        return self.library.decode(rows, num_threads=1) if rows else []
-
-
-def piece_encoder(model_file: str) -> PieceEncoder:
-    """The encoder of a model file, one for each Python process."""
-    return _ENCODERS.get(model_file) or _ENCODERS.setdefault(model_file, PieceEncoder(model_file))
+    def decode(self, ids: np.ndarray) -> str:
+        return self.library.decode(ids.tolist())
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
-    """Ids of every whole text of ``docs`` (``doc_id``, ``text``).
+    """Ids of every whole text of ``docs`` (``doc_id``, ``text``), and the text that they spell.
 
-    Returns ``doc_id``, ``ids`` and ``offsets``, which hold one value more: piece k stands for the
-    text's UTF-8 bytes from ``offsets[k]`` to ``offsets[k + 1]``. A null or empty text has no ids.
-    Repeated rows stay, and rows without a doc_id keep null.
+    Returns ``doc_id``, ``ids``, ``offsets`` and ``decoded``. ``offsets`` holds one value more than
+    ``ids``: piece k stands for the text's UTF-8 bytes from ``offsets[k]`` to ``offsets[k + 1]``.
+    A null or empty text has no ids. Repeated rows stay, and rows without a doc_id keep null.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_encoder(model_file)
+        encoder = _ENCODERS.get(model_file) or _ENCODERS.setdefault(model_file, PieceEncoder(model_file))
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 rows = encoder.encode([text or "" for text in part.column("text").to_pylist()])
                 columns = [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, values)]), pa.int32()),
                                                     pa.array(np.concatenate(values).astype(np.int32))) for values in zip(*rows)]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=["doc_id", "ids", "offsets"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>, offsets array<int>")
-
-
-def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``encoded`` (``doc_id``, ``ids``, ``offsets``) with ``text``, which its ids spell."""
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, DECODED_ROWS):
-                part = batch.slice(start, DECODED_ROWS)
-                texts = piece_encoder(model_file).decode(part.column("ids").to_pylist())
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "text"])
+                decoded = pa.array([encoder.decode(ids) for ids, _ in rows], pa.string())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns, decoded], names=["doc_id", "ids", "offsets", "decoded"])
 
-    return encoded.mapInArrow(decode, "doc_id long, ids array<int>, offsets array<int>, text string")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>, offsets array<int>, decoded string")

@@ -73,10 +73,9 @@ def piece_model_file() -> str:
 
 def sentence_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Piece ids of every document, and the text that they spell, as digests."""
-    encoded = pieces.encode_pieces(_table(spark, corpus_dir, "documents"), piece_model_file())
-    return pieces.decode_pieces(encoded, piece_model_file()).select(
+    return pieces.encode_pieces(_table(spark, corpus_dir, "documents"), piece_model_file()).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"), F.element_at("offsets", -1).cast("long").alias("n_bytes"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), F.element_at("offsets", -1).cast("long").alias("n_bytes"))
 
 
 def near_text_copies(spark: SparkSession, corpus_dir: str) -> DataFrame:

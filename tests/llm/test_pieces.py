@@ -22,10 +22,7 @@ def _same_as_library(model_file):
             assert list(zip(offsets[:-1].tolist(), offsets[1:].tolist())) == spans, text
 
 
-def test_same_as_library(monkeypatch):
-    _same_as_library(MODEL)
-    monkeypatch.setattr(pieces, "CHUNK", 7)  # texts are cut into words a few characters at a time
-    monkeypatch.setattr(pieces, "MOST_WORDS", 3)
+def test_same_as_library():
     _same_as_library(MODEL)
 
 
@@ -48,6 +45,6 @@ def test_encode_and_decode(spark):
     rows = [*enumerate(TEXTS), (100, None), (None, "a b"), (3, "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("ids", F.lit("clash"))
     library = SentencePieceProcessor(model_file=MODEL)
-    got = sorted((r.doc_id is None, r.doc_id, r.ids, r.text) for r in pieces.decode_pieces(pieces.encode_pieces(docs, MODEL), MODEL).collect())
+    got = sorted((r.doc_id is None, r.doc_id, r.ids, r.decoded) for r in pieces.encode_pieces(docs, MODEL).collect())
     assert got == sorted((k is None, k, library.encode(t or ""), library.decode(library.encode(t or ""))) for k, t in rows)
     assert pieces.encode_pieces(docs.limit(0), MODEL).collect() == []

@@ -30,7 +30,6 @@ ORDER_DATE_SHAPES = (
 )
 
 # Largest absolute price a two-place, six-digit decimal holds is 9999.99.
-PRICE_LIMIT = 10000
 
 
 def _col(c) -> Column:
@@ -99,10 +98,13 @@ def price_text(c) -> Column:
     return F.translate(_col(c), "$, ", "")
 
 
-def price_number(c) -> Column:
-    """The money text read as an exact decimal number, or NULL when it is not one."""
+def price_out_of_range(c) -> Column:
+    """Whether the money text is a number that is negative or has a value of 10000 or more.
+
+    Judged by its digits, so that numbers too long for any decimal type count too.
+    """
     t = price_text(c)
-    return F.when(t.rlike(SIGNED_DECIMAL), t.try_cast("decimal(38,10)"))
+    return t.rlike(SIGNED_DECIMAL) & (t.rlike("^-.*[1-9]") | t.rlike("^[+-]?0*[1-9][0-9]{4}"))
 
 
 def clean_price(c) -> Column:

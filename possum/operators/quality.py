@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from possum.functions.cleanse import (
     DATE_SENTINELS,
-    PRICE_LIMIT,
     clean_birthdate,
     clean_id,
     clean_order_date,
@@ -21,7 +20,7 @@ from possum.functions.cleanse import (
     clean_stock,
     clean_zip,
     is_blank,
-    price_number,
+    price_out_of_range,
 )
 from possum.operators.normalize import fold_spellings, spellings
 
@@ -137,8 +136,7 @@ def domain_counts(feed: str, stg: DataFrame) -> DataFrame:
         present = ~is_blank(c) & ~F.trim(c).isin(*DATE_SENTINELS)
         checks.append((col, "unparsable", present & rule(c).isNull()))
     if feed == "products":
-        n = price_number("Price")
-        checks.append(("Price", "out_of_range", n.isNotNull() & ((n < 0) | (F.abs(n) >= PRICE_LIMIT))))
+        checks.append(("Price", "out_of_range", F.coalesce(price_out_of_range("Price"), F.lit(False))))
     sums = stg.agg(
         *[F.sum(F.when(flag, 1).otherwise(0)).alias(f"{col}|{problem}") for col, problem, flag in checks]
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from possum import schemas
 from possum.operators import business, changes, documents, normalize, planning, quality, relational
-from possum.plans import collections, maintain, pos as pos_plan, questions, sync
+from possum.plans import changed_documents, collections, maintain, pos as pos_plan, questions, sync
 from possum.plans.pos import PosTables
 from possum.session import application_id, work_root
 from possum.sources.feeds import read_change_feed, read_feed_tables
@@ -391,6 +391,12 @@ def sync_store(spark: SparkSession, feed_dir: str) -> DataFrame:
     return sync.sync_store(fork_store(spark, feed_dir, "sync"), feeds, read_change_feed(spark, feed_dir, "price_updates"))
 
 
+def publish_changed_documents(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Merge the line changes into the loaded store and publish the documents that they alter."""
+    return changed_documents.publish_changed_documents(
+        fork_store(spark, feed_dir, "documents"), read_change_feed(spark, feed_dir, "line_changes"))
+
+
 def answer_from_collections(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The standing business questions, answered from freshly published collections."""
     store = TableStore(spark, work_root(spark, "collections"))

@@ -83,7 +83,7 @@ def _price(c: str) -> str:
 
 def _price_number(c: str) -> str:
     t = _money_text(c)
-    return f"CASE WHEN regexp_full_match({t}, {_NUMBER}) THEN TRY_CAST({t} AS DECIMAL(38,10)) END"
+    return f"CASE WHEN regexp_full_match({t}, {_NUMBER}) THEN TRY_CAST({t} AS DOUBLE) END"
 
 
 def _stock(c: str) -> str:
@@ -717,3 +717,18 @@ answers AS (
          (SELECT max(total_revenue) FROM product_months))
 SELECT question, matches, name, CAST(amount AS DECIMAL(27,2)) AS amount FROM answers
 """)
+
+
+def _changed(collection: str, key: str, sql: str) -> str:
+    """Keys of the documents of ``sql`` that the line change feed alters."""
+    return f"""SELECT DISTINCT '{collection}' AS collection, {key} AS document_key
+FROM (({_after_changes(sql)}) EXCEPT ALL ({sql}))"""
+
+
+_KEYED_CUSTOMERS_SQL = CUSTOMER_DOCUMENTS_SQL.replace("SELECT lb.customer_name", "SELECT lb.customer_id, lb.customer_name")
+PUBLISH_CHANGED_DOCUMENTS_SQL = "\nUNION ALL\n".join([
+    _changed("Products", "CAST(ProductID AS VARCHAR)", PRODUCT_DOCUMENTS_SQL),
+    _changed("Customers", "CAST(customer_id AS VARCHAR)", _KEYED_CUSTOMERS_SQL),
+    _changed("Custom1", "strftime(shipping_date, '%Y-%m-%d') || ',' || coalesce(state, '')", DELIVERY_MANIFESTS_SQL),
+    _changed("Custom2", "month", MONTHLY_DEMAND_SQL),
+])

@@ -72,3 +72,10 @@ def test_line_breaks_are_no_numbers(spark):
     row = spark.createDataFrame([("12\n",)], "v string").select(
         cleanse.clean_id(F.col("v")), cleanse.clean_price(F.col("v")), cleanse.clean_stock(F.col("v"))).first()
     assert tuple(row) == (None, None, None)
+
+
+def test_prices_out_of_range(spark):
+    texts = ["9,999.99", "$10000", "1" * 31, "-" + "9" * 40, "0000012.5", "-0.00", "-.5", "n/a", "00010000", "", None]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, price string")
+    found = {r.k for r in rows.filter(cleanse.price_out_of_range("price")).collect()}
+    assert found == {1, 2, 3, 6, 8}

@@ -4,7 +4,6 @@ Every job uses ``foreachBatch``: a micro-batch is merged with the same set-based
 the batch jobs and published as store version ``batch_id + 1``. A rerun of a batch after a
 failure republishes the same version from the same input. Changes may arrive in any order and
 more than once: the price stream drops repeated change numbers with Structured Streaming's
-own checkpointed deduplication, and the line streams keep a per-line summary of all changes
-seen (last delete, first insert after it), from which the change-number-order result follows
-exactly.
+own checkpointed deduplication, and the line streams keep every distinct change of a line, from
+which the change-number-order result follows exactly.
 """

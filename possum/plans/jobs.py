@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from possum import schemas
-from possum.operators import business, changes, documents, normalize, planning, quality, relational
-from possum.plans import changed_documents, collections, maintain, pos as pos_plan, questions, sync
+from possum.operators import business, changes, documents, forecast, normalize, planning, prices, quality, relational
+from possum.plans import changed_documents, collections, maintain, pos as pos_plan, questions, recovery, sync
 from possum.plans.pos import PosTables
 from possum.session import application_id, work_root
 from possum.sources.feeds import read_change_feed, read_feed_tables
@@ -206,6 +206,10 @@ def stock_shortfall(spark, feed_dir):
     return planning.stock_shortfall(pos_tables(spark, feed_dir))
 
 
+def demand_forecast(spark, feed_dir):
+    return forecast.demand_forecast(pos_tables(spark, feed_dir))
+
+
 # Documents and the questions over them.
 
 def product_documents(spark, feed_dir):
@@ -384,11 +388,28 @@ def price_history_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
     return changes.price_history_by_month(capture_price_history(spark, feed_dir))
 
 
+def _line_feeds(spark: SparkSession, feed_dir: str) -> list[DataFrame]:
+    return [read_change_feed(spark, feed_dir, name) for name in ("line_changes", "offline_changes")]
+
+
 def sync_store(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Merge all line and price changes into the loaded store and republish its collections;
     returns the delivery manifests."""
-    feeds = [read_change_feed(spark, feed_dir, name) for name in ("line_changes", "offline_changes")]
-    return sync.sync_store(fork_store(spark, feed_dir, "sync"), feeds, read_change_feed(spark, feed_dir, "price_updates"))
+    return sync.sync_store(fork_store(spark, feed_dir, "sync"), _line_feeds(spark, feed_dir), read_change_feed(spark, feed_dir, "price_updates"))
+
+
+def price_drift(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Merge all line and price changes into the loaded store and compare the price of each line
+    when it was sold with that of today."""
+    store = fork_store(spark, feed_dir, "drift")
+    sync.merge_changes(store, _line_feeds(spark, feed_dir), read_change_feed(spark, feed_dir, "price_updates"))
+    loaded = pos_plan.read_pos_tables(store, store.versions()[0])
+    return prices.price_drift(pos_plan.read_pos_tables(store), loaded.orderline, loaded.product, store.read("LineChanges", maintain.LINE_LOG))
+
+
+def recover_city_conflicts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Settle conflicting names of zips in the loaded store and take back the rows rejected for them."""
+    return recovery.recover_city_conflicts(fork_store(spark, feed_dir, "recovery"), read_feed_tables(spark, feed_dir).customers)
 
 
 def publish_changed_documents(spark: SparkSession, feed_dir: str) -> DataFrame:

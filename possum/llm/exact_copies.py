@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from possum.llm.tables import stored
+from possum.llm.tables import keeping_columns, stored
 
 #: Counters of a summary: a digest of more than 1/COUNTERS of all rows is always found.
 COUNTERS = 1000
@@ -74,7 +74,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns, one of each group of equal texts."""
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63))
     kept = exact_copies(docs).where("kept").select(key.alias("_id"), F.col("text_sha256").alias("_digest"))
-    rows = docs.withColumn("_id", key).join(kept, "_id").where(text_digest("text") == F.col("_digest"))
     # rows that repeat both doc_id and text met the same kept row
     repeated = Window.partitionBy("_id", "_digest").orderBy("_id")
-    return rows.withColumn("_copy", F.row_number().over(repeated)).where("_copy = 1").drop("_id", "_digest", "_copy")
+    return keeping_columns(docs, lambda rows: rows.withColumn("_id", key).join(kept, "_id").where(text_digest("text") == F.col("_digest"))
+                           .withColumn("_copy", F.row_number().over(repeated)).where("_copy = 1").select(rows.columns))

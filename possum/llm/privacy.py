@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from possum.llm.tables import stored
+from possum.llm.tables import keeping_columns, stored
 
 #: Share of an entity's information content that a word may disclose.
 DISCLOSURE = 0.8
@@ -168,11 +168,14 @@ def without_private(docs: DataFrame, generalise: bool = True) -> DataFrame:
     A span becomes ``[email]``, ``[ip]`` and so on, or nothing if ``generalise`` is false. Spans
     that overlap become one, named after the first.
     """
-    keyed = docs.withColumn("_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-    found = (find_private(keyed.select(F.col("_key").alias("doc_id"), "text")).where(F.size("spans") > 0)
-             .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_key"), F.col("spans").alias("_spans")))
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_replaced(F.col("text"), F.col("_spans"), generalise))
-    return keyed.join(found, "_key", "left").withColumn("text", text).select(docs.columns)
+    def replace(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("_key", F.xxhash64(F.coalesce("text", F.lit(""))))
+        found = (find_private(keyed.select(F.col("_key").alias("doc_id"), "text")).where(F.size("spans") > 0)
+                 .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_key"), F.col("spans").alias("_spans")))
+        text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_replaced(F.col("text"), F.col("_spans"), generalise))
+        return keyed.join(found, "_key", "left").withColumn("text", text).select(rows.columns)
+
+    return keeping_columns(docs, replace)
 
 
 def _replaced(text: Column, spans: Column, generalise: bool) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Columns of documents that operators read.
+DOCUMENT = ("doc_id", "text", "source", "lang")
+
+
+def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step(docs)``, a choice or change of rows, with every column of ``docs`` as it was named.
+
+    While the step runs, columns that it does not read have neutral names, so they never clash with
+    those that it adds. The step returns the columns that it was given, in their order.
+    """
+    names = [name if name in DOCUMENT else f"extra{place}" for place, name in enumerate(docs.columns)]
+    return step(docs.toDF(*names)).toDF(*docs.columns)
+
+
 def block_pairs(members: DataFrame, group: str, member: str, block_rows: int) -> DataFrame:
     """Deal each group out into pairs of blocks, so that no task needs a whole large group.
 

@@ -46,26 +46,27 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def segments(at: np.ndarray, scores: np.ndarray, cost: float) -> list[tuple[int, int, float]]:
     """All maximal scoring segments, given the places and scores of the positive words.
 
-    Each segment is (first word, last word, sum); every word between costs ``cost``. The list of
-    open segments keeps the sums before and after each, which makes one pass enough.
+    Each segment is (first word, last word, sum); every word between costs ``cost``. An open segment
+    keeps the sums before and after it and the place of the last one before it that starts from a
+    lower sum. The search follows these places, so no segment is passed twice and the time grows
+    with the number of words.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for place, score in zip(at.tolist(), scores.tolist()):
         total -= cost * (place - last - 1)
         first, before = place, total
         total += score
-        while True:
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= before:
-                k -= 1
-            if k < 0 or found[k][3] >= total:
-                found.append((first, place, before, total))
-                break
-            first, _, before, _ = found[k]
+        lower = len(found) - 1
+        while lower >= 0 and found[lower][2] >= before:
+            lower = found[lower][4]
+        while lower >= 0 and found[lower][3] < total:
+            k = lower
+            first, _, before, _, lower = found[k]
             del found[k:]
+        found.append((first, place, before, total, lower))
         last = place
-    return [(first, end, after - before) for first, end, before, after in found]
+    return [(first, end, after - before) for first, end, before, after, _ in found]
 
 
 def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

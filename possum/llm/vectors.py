@@ -8,9 +8,7 @@ members of a cell and between members and guests, never between guests, in block
 cell is never one task.
 
 The reach of a guest is half the longest difference of two linked vectors, so no link is missed.
-``exact=False`` assumes that such differences point anywhere: it takes ``REACH`` standard
-deviations of their length across one plane. That is faster, but loses links where vectors vary
-along few directions.
+Vectors of different lengths have no cosine; each length has cells of its own.
 """
 
 from __future__ import annotations
@@ -20,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +26,6 @@ from possum.llm.near_copies import hanging_together
 from possum.llm.tables import connected_components, guest_blocks, stored
 
 SAMPLE = 20_000
-REACH = 5.0
 BLOCK = 3000
 
 
@@ -52,46 +50,50 @@ def _unit(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.9, exact: bool = True) -> DataFrame:
+def fit_cells(sample: pa.ChunkedArray, total: int) -> dict[int, tuple[int, np.ndarray]]:
+    """Number of the first cell and the centres for each length of vector in ``sample``.
+
+    ``total`` is the number of all vectors; lengths get cells by their share of the sample.
+    """
+    cells, first = {}, 0
+    widths = pc.list_value_length(sample).to_numpy()
+    for width, count in zip(*np.unique(widths, return_counts=True)):
+        own = _unit(sample.filter(pa.array(widths == width)))
+        centres = spherical_kmeans(own, max(1, min(int(np.sqrt(total * count / len(widths)) / 2), len(own))))
+        cells[int(width)] = (first, centres)
+        first += len(centres)
+    return cells
+
+
+def near_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Links and class of every row of ``vectors`` (``vec_id``, ``embedding``).
 
     Returns ``vec_id``, ``n_links`` (other rows with a cosine of at least ``threshold``),
     ``component_id`` (smallest vec_id that links lead to) and ``kept`` (whether that is the row
-    itself). Vectors that are null, empty or zero, hold null or non-finite components or have
-    another length than most link with nothing. Rows that share a vec_id are compared one by one.
-    Other columns are ignored.
+    itself). Vectors that are null, empty or zero or hold null or non-finite components link with
+    nothing, and others only with vectors of their length. Rows that share a vec_id are compared
+    one by one. Other columns are ignored.
     """
     real = F.expr("embedding is not null and size(embedding) > 0 "
                   "and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity')) "
                   "and exists(embedding, x -> x <> 0)")
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    common = rows.where(real).groupBy(F.size("embedding").alias("width")).agg(F.count("*").alias("n")).orderBy(
-        F.desc("n"), "width").first()
-    if common is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"))
-    usable = F.coalesce(real & (F.size("embedding") == common.width), F.lit(False))
+    usable = F.coalesce(real, F.lit(False))
     single = stored(rows.where(usable).groupBy("embedding").agg(
         F.min("vec_id").alias("first"), F.count("*").alias("times")).withColumn("node", F.monotonically_increasing_id()), "vectors")
     sample = single.select("embedding").orderBy(F.xxhash64("embedding")).limit(SAMPLE).toArrow()
-    cells = max(1, min(int(np.sqrt(single.count()) / 2), len(sample)))
-    centres = spherical_kmeans(_unit(sample["embedding"]), cells)
-    reach = np.sqrt(2 - 2 * threshold) / 2 * (1 if exact else min(1.0, REACH / np.sqrt(common.width)))
+    cells = fit_cells(sample["embedding"], single.count())
+    reach = np.sqrt(2 - 2 * threshold) / 2
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, step := max(1, 4_000_000 // cells)):
-                part = batch.slice(start, step)
-                near = _unit(part.column("embedding")) @ centres.T
-                home = near.argmax(axis=1)
-                gap = near[np.arange(len(home)), home][:, None] - near
-                inside = gap <= reach * np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0)) + 1e-9  # rounding
-                inside[np.arange(len(home)), home] = True
-                row, cell = np.nonzero(inside)
-                visits = pa.array([np.flatnonzero(x).astype(np.int32).tobytes() for x in inside], pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(cell, pa.int32()), part.column("node").take(pa.array(row)), pa.array(home[row], pa.int32()),
-                     visits.take(pa.array(row))], names=["cell", "node", "home", "visits"])
+            widths = pc.list_value_length(batch.column("embedding")).to_numpy()
+            for width in np.unique(widths):
+                # a length that the sample misses is rare and has one cell, numbered by the length
+                first, centres = cells.get(int(width), (-int(width), np.zeros((1, width))))
+                own = batch.filter(pa.array(widths == width))
+                for start in range(0, own.num_rows, step := max(1, 4_000_000 // len(centres))):
+                    yield _visits(own.slice(start, step), first, centres, reach)
 
     def compare(rows: pa.Table) -> pa.Table:
         return pa.Table.from_pandas(_links_in_block(rows, threshold), preserve_index=False)
@@ -110,6 +112,20 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, exact: bool = True)
     return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def _visits(vectors: pa.RecordBatch, first: int, centres: np.ndarray, reach: float) -> pa.RecordBatch:
+    """The cells that each vector belongs to or is a guest in; ``first`` is the number of the first."""
+    near = _unit(vectors.column("embedding")) @ centres.T
+    home = near.argmax(axis=1)
+    gap = near[np.arange(len(home)), home][:, None] - near
+    inside = gap <= reach * np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0)) + 1e-9  # rounding
+    inside[np.arange(len(home)), home] = True
+    row, cell = np.nonzero(inside)
+    visits = pa.array([(first + np.flatnonzero(x)).astype(np.int32).tobytes() for x in inside], pa.binary())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(first + cell, pa.int32()), vectors.column("node").take(pa.array(row)), pa.array(first + home[row], pa.int32()),
+         visits.take(pa.array(row))], names=["cell", "node", "home", "visits"])
+
+
 def _links_in_block(rows: pa.Table, threshold: float) -> pd.DataFrame:
     """Number of links of each vector that this pair of blocks counts, and whom it hangs with."""
     cell, low, high = (rows[c][0].as_py() for c in ("cell", "low", "high"))

@@ -125,7 +125,7 @@ def test_near_vectors(spark, monkeypatch, block_rows):
     odd = [(200, None), (201, [0.0] * 16), (202, [float("nan")] * 16), (203, [1.0, None] * 8), (204, [1.0]), (205, [])]
     schema = "vec_id long, embedding array<float>"
     got = {r.vec_id: (r.n_links, r.component_id, r.kept)
-           for r in vectors.near_vectors(spark.createDataFrame(rows + odd, schema), exact=True).collect()}
+           for r in vectors.near_vectors(spark.createDataFrame(rows + odd, schema)).collect()}
     unit = np.array([v for _, v in rows])
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     linked = np.argwhere(unit @ unit.T >= 0.9)
@@ -148,6 +148,18 @@ def test_near_vectors_of_low_rank(spark):
     assert got == {k: (linked[k].sum() - 1, want[k]) for k in range(len(found))}
 
 
+def test_vectors_link_within_their_length(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = [(k, v.tolist()) for k, v in enumerate(rng.normal(size=(50, 3)))]
+    rows += [(100 + k, v.tolist()) for k, v in enumerate(rng.normal(size=(9, 2)))] + [(200, [1.0, 1.0, 0.0, 0.0]), (201, [2.0, 2.1, 0.0, 0.0])]
+    want = {k: sum(len(v) == len(w) and np.dot(v, w) >= 0.9 * np.linalg.norm(v) * np.linalg.norm(w) for _, w in rows) - 1 for k, v in rows}
+    assert want[200] == 1
+    for sample in (vectors.SAMPLE, 1):  # a sample of one vector misses all lengths but one
+        monkeypatch.setattr(vectors, "SAMPLE", sample)
+        found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+        assert {r.vec_id: r.n_links for r in found} == want
+
+
 @pytest.mark.parametrize("operator", [exact_copies.exact_copies, near_copies.near_copies, repeats.remove_repeats])
 def test_empty_table(spark, operator):
     assert operator(_docs(spark, [])).collect() == []

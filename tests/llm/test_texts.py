@@ -55,6 +55,45 @@ def test_segments_against_all_sums():
         assert all(line[a:b + 1].sum() == s for a, b, s in found)
 
 
+def _maximal(line, low, high):
+    """The best segment of a stretch of scores, and those on both sides of it."""
+    sums = {(i, j): line[i:j + 1].sum() for i in range(low, high) for j in range(i, high)}
+    if not sums or max(sums.values()) <= 0:
+        return []
+    i, j = max(sums, key=sums.get)
+    return [*_maximal(line, low, i), (i, j), *_maximal(line, j + 1, high)]
+
+
+def test_every_maximal_segment_is_found():
+    rng = np.random.default_rng(4)
+    for _ in range(150):
+        scores = np.where(rng.random(18) < 0.45, rng.random(18) * 4, 0)
+        at = np.flatnonzero(scores)
+        found = toxicity.segments(at, scores[at], 1.0)
+        assert [(a, b) for a, b, _ in found] == _maximal(np.where(scores > 0, scores, -1.0), 0, 18)
+
+
+def test_segments_of_a_very_long_text():
+    """Neither falling nor rising sums make the search pass the same segments again."""
+    at = np.arange(0, 1_500_000, 5)
+    assert len(toxicity.segments(at, np.full(len(at), 1.0), 0.5)) == len(at)
+    assert len(toxicity.segments(at, np.full(len(at), 3.0), 0.5)) == 1
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    """Columns named like those that the stages use inside, on made-up texts."""
+    names = ["_id", "_lang", "_score", "_key", "_spans", "_copy", "_copies", "_digest", "copies"]
+    rows = [(k, "s", "en", f"letter {k} of a longer and longer text " * (k + 1), *[f"{k} {n}" for n in names]) for k in range(5)]
+    rows.append((9, "s", None, "word " * 60_000, *[f"9 {n}" for n in names]))
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string, " + ", ".join(f"{n} string" for n in names))
+    for stage in (stages.known_language, stages.without_exact_copies, stages.without_near_copies, stages.mixed_to_targets,
+                  lambda spark, docs, _: privacy.without_private(docs)):
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns
+        kept = found.collect()
+        assert kept and set(map(tuple, kept)) <= set(rows)
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}

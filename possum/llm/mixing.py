@@ -2,8 +2,9 @@
 
 Every document gets a rate, the expected number of its copies. Among all rates whose words add
 up to the target of every source, entropy balancing takes those closest to one in relative
-entropy: the exponential of a multiplier per source. The multipliers minimise a convex dual,
-which Newton steps solve on one row of sums per source.
+entropy, weighted by words: the exponential of a multiplier per source. The multipliers minimise a
+convex dual, which Newton steps solve on one row of sums per source. With one target a source the
+solution is the plain ratio of target to size, the same for all of its documents.
 
 Rates become whole copies by a threshold on a hash of the document: everyone gets the whole
 part of the rate, and documents below the threshold one copy more. The threshold is searched on

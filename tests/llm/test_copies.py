@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from possum.llm import exact_copies, near_copies, repeats, vectors
@@ -167,3 +168,13 @@ def test_empty_table(spark, operator):
 
 def test_no_vectors(spark):
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
+
+
+def test_visits_stay_small():
+    """What a vector carries into each cell does not grow by a number for every other cell."""
+    found = np.random.default_rng(1).normal(size=(450, 16))
+    found /= np.linalg.norm(found, axis=1, keepdims=True)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(50)), pa.array(list(found[:50]))], names=["node", "embedding"])
+    visits = vectors._visits(batch, 0, found[50:], 2.0)  # a reach that makes every vector a guest everywhere
+    assert visits.num_rows == 50 * 400
+    assert visits.nbytes < 100 * visits.num_rows

@@ -1,12 +1,16 @@
 """Plan checks: no Python in the hot path, no cartesian products, pruned scans."""
 
 import contextlib
+import glob
 import io
+import os
+import re
 
 import pytest
 
-from possum.operators import business, documents
+from possum.operators import business, documents, quality
 from possum.plans import jobs
+from possum.sources.json_lines import export_json_lines, import_json_lines
 
 READERS = ["load_city", "check_domains", "check_primary_keys", "check_foreign_keys", "priced_lines",
            "order_totals", "product_buyers_view", "customer_documents", "delivery_manifests",
@@ -66,3 +70,11 @@ def test_questions_equal_their_document_versions(spark, sf_small):
         found = job(spark, sf_small)
         assert found.dtypes == wanted.dtypes, job.__name__
         assert sorted(map(str, found.collect())) == sorted(map(str, wanted.collect())), job.__name__
+
+
+def test_exports_are_compressed(spark, scratch):
+    docs = spark.range(5000).selectExpr("id", "array(named_struct('Product Name', 'Desk', 'Quantity', id)) as Items")
+    export_json_lines(docs, f"{scratch}/docs")
+    written = sum(os.path.getsize(path) for path in glob.glob(f"{scratch}/docs/part-*"))
+    assert written < sum(len(line) for line in docs.toJSON().collect()) / 3
+    assert import_json_lines(spark, f"{scratch}/docs", docs.schema).exceptAll(docs).isEmpty()

@@ -78,3 +78,8 @@ def test_exports_are_compressed(spark, scratch):
     written = sum(os.path.getsize(path) for path in glob.glob(f"{scratch}/docs/part-*"))
     assert written < sum(len(line) for line in docs.toJSON().collect()) / 3
     assert import_json_lines(spark, f"{scratch}/docs", docs.schema).exceptAll(docs).isEmpty()
+
+
+def test_shipped_orders_broadcast_cities_alone(spark, sf_small):
+    text = plan_text(jobs.shipped_orders(spark, sf_small), "simple")
+    assert text.count("BroadcastHashJoin") == 1 and "SortMergeJoin" in text

@@ -24,7 +24,7 @@ def zero_money():
 def product_documents(pos: PosTables) -> DataFrame:
     """Products collection: every product with its current price and distinct buyers."""
     buyers = product_buyer_pairs(pos).groupBy("product_id").agg(
-        F.array_sort(
+        F.sort_array(
             F.collect_list(
                 F.struct(F.col("customer_id").alias("CustomerID"),
                          F.col("customer_name").alias("Customer Name"))
@@ -55,7 +55,7 @@ def order_summaries(pos: PosTables) -> DataFrame:
         .groupBy("order_id")
         .agg(
             F.sum(F.col("currentPrice") * F.col("quantity")).alias("order_total"),
-            F.array_sort(F.collect_list(F.struct("product_id", "quantity", "name"))).alias("items"),
+            F.sort_array(F.collect_list(F.struct("product_id", "quantity", "name"))).alias("items"),
         )
     )
 
@@ -70,7 +70,7 @@ def customer_documents_keyed(pos: PosTables, summaries: DataFrame | None = None)
         .join(summaries, "order_id", "left")
         .groupBy("customer_id")
         .agg(
-            F.array_sort(
+            F.sort_array(
                 F.collect_list(
                     F.struct(
                         "order_id",
@@ -134,7 +134,7 @@ def delivery_manifests(pos: PosTables, summaries: DataFrame | None = None) -> Da
         .join(summaries, "order_id", "left")
         .groupBy("shipping_date", "state")
         .agg(
-            F.array_sort(
+            F.sort_array(
                 F.collect_list(
                     F.struct(
                         F.col("order_id").alias("OrderID"),
@@ -178,7 +178,7 @@ def monthly_demand_products(pos: PosTables) -> DataFrame:
         facts.filter(F.col("customer_id").isNotNull())
         .groupBy("month", "product_id", "customer_id")
         .agg(
-            F.array_sort(
+            F.sort_array(
                 F.collect_list(
                     F.struct(F.col("order_id").alias("OrderID"),
                              F.col("datePlaced").alias("Order Date"),
@@ -190,7 +190,7 @@ def monthly_demand_products(pos: PosTables) -> DataFrame:
         .join(names, "customer_id", "inner")
         .groupBy("month", "product_id")
         .agg(
-            F.array_sort(
+            F.sort_array(
                 F.collect_list(
                     F.struct(F.col("customer_id").alias("CustomerID"), "customer_name", "orders")
                 )
@@ -221,7 +221,7 @@ def monthly_demand(pos: PosTables, products: DataFrame | None = None) -> DataFra
     months whose orders have no lines get ``products: []``."""
     products = monthly_demand_products(pos) if products is None else products
     folded = products.groupBy("month").agg(
-        F.array_sort(
+        F.sort_array(
             F.collect_list(
                 F.struct("ProductID", "productName", "total_units_ordered", "total_revenue",
                          "customers")

@@ -83,3 +83,8 @@ def test_exports_are_compressed(spark, scratch):
 def test_shipped_orders_broadcast_cities_alone(spark, sf_small):
     text = plan_text(jobs.shipped_orders(spark, sf_small), "simple")
     assert text.count("BroadcastHashJoin") == 1 and "SortMergeJoin" in text
+
+
+@pytest.mark.parametrize("name", ["product_buyers_view", "product_documents", "customer_documents", "delivery_manifests", "monthly_demand"])
+def test_arrays_are_sorted_without_comparator(spark, sf_small, name):
+    assert "array_sort(" not in plan_text(getattr(jobs, name)(spark, sf_small), "extended")

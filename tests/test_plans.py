@@ -80,6 +80,17 @@ def test_exports_are_compressed(spark, scratch):
     assert import_json_lines(spark, f"{scratch}/docs", docs.schema).exceptAll(docs).isEmpty()
 
 
+def test_key_checks_keep_no_whole_rows(spark):
+    rows = spark.createDataFrame([(1, "a", None), (1, None, "a"), (2, "b", "c"), (2, "b", "c"), (3, "d", "e"), (None, "f", "g"), (None, "f", "h")],
+                                 "id long, first string, last string")
+    found = quality.key_problems(rows, ["id"], "T")
+    assert {tuple(r)[1:] for r in found.collect()} == {("1", "duplicate", 2), ("2", "repeat", 2), (None, "null", 2)}
+    grouped = re.findall(r"keys=\[([^\]]*)\]", plan_text(found, "simple"))
+    assert grouped and all("first" not in keys for keys in grouped)
+    pairs = rows.selectExpr("id as a", "if(first = 'f', 1, null) as b")
+    assert [tuple(r)[1:] for r in quality.key_problems(pairs, ["a", "b"], "T").collect()] == [(None, "null", 7)]
+
+
 def test_shipped_orders_broadcast_cities_alone(spark, sf_small):
     text = plan_text(jobs.shipped_orders(spark, sf_small), "simple")
     assert text.count("BroadcastHashJoin") == 1 and "SortMergeJoin" in text

@@ -96,6 +96,11 @@ def test_shipped_orders_broadcast_cities_alone(spark, sf_small):
     assert text.count("BroadcastHashJoin") == 1 and "SortMergeJoin" in text
 
 
+def test_suspicious_orders_join_orders_once_per_use(spark, sf_small):
+    text = plan_text(jobs.suspicious_orders(spark, sf_small), "simple")
+    assert len(re.findall(r"(?:Hash|Merge)Join", text)) <= 6
+
+
 @pytest.mark.parametrize("name", ["product_buyers_view", "product_documents", "customer_documents", "delivery_manifests", "monthly_demand"])
 def test_arrays_are_sorted_without_comparator(spark, sf_small, name):
     assert "array_sort(" not in plan_text(getattr(jobs, name)(spark, sf_small), "extended")

@@ -266,6 +266,22 @@ def refresh_product_buyers(stored: DataFrame, pos: PosTables, support: DataFrame
     return stored.join(targets, "productID", "left_anti").unionByName(refreshed.select(stored.columns))
 
 
+def _refreshed_buyers(stored: DataFrame, pos: PosTables, added: DataFrame, removed: DataFrame) -> DataFrame:
+    support = buyer_support(pos)
+    changed = support_changes(pos, support, added, removed)
+    return refresh_product_buyers(stored, pos, support_after(support, changed), changed)
+
+
+def refresh_buyers_on_insert(stored: DataFrame, pos: PosTables, changes: DataFrame) -> DataFrame:
+    """Stored product-buyers table after the feed's accepted inserts are added."""
+    return _refreshed_buyers(stored, pos, accepted_inserts(pos, changes), pos.orderline.limit(0))
+
+
+def refresh_buyers_on_delete(stored: DataFrame, pos: PosTables, changes: DataFrame) -> DataFrame:
+    """Stored product-buyers table after the feed's deletes of existing lines."""
+    return _refreshed_buyers(stored, pos, pos.orderline.limit(0), deleted_lines(pos, changes))
+
+
 def capture_price_history(updates: DataFrame) -> DataFrame:
     """Price-log rows: saves whose old and new price differ, NULL counting as a value."""
     return (

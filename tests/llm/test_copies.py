@@ -170,6 +170,35 @@ def test_no_vectors(spark):
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
 
 
+def test_large_family_meets_few_texts(spark, monkeypatch):
+    """Texts of a family far larger than a block are not repeated once per block."""
+    rng = random.Random(5)
+    base = _words(rng, 200).split(" ")  # made-up words
+    rows = [(k, " ".join([*base[:k], "changed", *base[k + 1:]])) for k in range(120)]
+    dealt, deal = [], near_copies.guest_blocks
+
+    def counted(rows, group, member, own, block_rows):
+        blocks = deal(rows, group, member, own, block_rows)
+        if block_rows == 10:
+            dealt.append(blocks.count())
+        return blocks
+
+    monkeypatch.setattr(near_copies, "guest_blocks", counted)
+    monkeypatch.setattr(near_copies, "SET_BLOCK", 10)
+    monkeypatch.setattr(near_copies, "HUBS", 8)
+    got = near_copies.near_copies(_docs(spark, rows)).collect()
+    assert len(got) == 120 and {r.component_id for r in got} == {0}
+    assert 0 < sum(dealt) < 4 * len(rows)
+
+
+def test_large_families_keep_their_classes(spark, monkeypatch, texts):
+    """Texts that meet a few others first end in the same classes as those that meet all at once."""
+    want = sorted(near_copies.near_copies(_docs(spark, texts)).collect())
+    for name, value in {"SET_BLOCK": 3, "HUBS": 1, "SMALL_FAMILY": 2}.items():
+        monkeypatch.setattr(near_copies, name, value)
+    assert sorted(near_copies.near_copies(_docs(spark, texts)).collect()) == want
+
+
 def test_visits_stay_small():
     """What a vector carries into each cell does not grow by a number for every other cell."""
     found = np.random.default_rng(1).normal(size=(450, 16))

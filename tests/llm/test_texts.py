@@ -5,6 +5,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -212,3 +213,12 @@ def test_pipeline(spark, data_dir):
     placed = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     assert placed.where("size(ids) = length").count() == placed.count()
     assert placed.count() > 0 and placed.groupBy("sequence_id").agg(F.sum("length").alias("n")).agg(F.max("n")).first()[0] <= 2048
+
+
+def test_languages_are_counted_in_small_slices(monkeypatch):
+    sizes, count = [], languages.trigrams
+    monkeypatch.setattr(languages, "trigrams", lambda data, offsets: sizes.append(len(data)) or count(data, offsets))
+    batch = pa.RecordBatch.from_pydict({"text": ["made up text " * 1000] * 300, "lang": ["en"] * 300})
+    found = list(languages._count_trigrams(iter([batch])))
+    assert sum(found[0].column("seen").to_pylist()) == sum(sizes) == 300 * 13_000
+    assert max(sizes) <= 1_000_000

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from possum.llm import exact_copies, near_copies, repeats, vectors
+from possum.llm import exact_copies, near_copies, repeats, tables, vectors
 
 SCHEMA = "doc_id long, text string, source string, digest string, component string"
 
@@ -207,3 +207,29 @@ def test_visits_stay_small():
     visits = vectors._visits(batch, 0, found[50:], 2.0)  # a reach that makes every vector a guest everywhere
     assert visits.num_rows == 50 * 400
     assert visits.nbytes < 100 * visits.num_rows
+
+
+def test_links_at_hand_settle_without_rounds(spark, monkeypatch):
+    written = []
+    stored = tables.stored
+    monkeypatch.setattr(tables, "stored", lambda rows, name: written.append(name) or stored(rows, name))
+    chain = spark.createDataFrame([(k, k + 1) for k in range(2000)], "a long, b long")
+    assert {tuple(r) for r in tables.connected_components(chain).collect()} == {(k, 0) for k in range(2001)}
+    assert len(written) == 1
+
+
+def test_components_of_links_in_many_tasks(spark):
+    rng = random.Random(8)
+    links = [(rng.randrange(600), rng.randrange(600)) for _ in range(330)] + [(1000 + k, 1001 + k) for k in range(200)]
+    least = {k: k for pair in links for k in pair if pair[0] != pair[1]}
+    for _ in least:
+        for a, b in links:
+            if a != b:
+                least[a] = least[b] = min(least[a], least[b])
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        found = tables.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert sorted(tuple(r) for r in found) == sorted(least.items())

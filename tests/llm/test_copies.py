@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from possum.llm import exact_copies, near_copies, repeats, tables, vectors
+from possum.llm import exact_copies, near_copies, queries, repeats, tables, vectors
 
 SCHEMA = "doc_id long, text string, source string, digest string, component string"
 
@@ -110,6 +110,13 @@ def test_repeated_passages(spark, monkeypatch, texts, large_bucket):
         assert got[k].kept == kept and got[k].text == kept.decode()
 
 
+def test_repeated_passages_leave_their_text(spark, texts, scratch):
+    _docs(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    for row in queries.repeated_passages(spark, scratch).collect():
+        assert hashlib.sha256(row.text.encode()).hexdigest() == row.kept_sha256
+        assert len(row.text.encode()) == row.n_bytes - row.n_removed
+
+
 def test_passage_that_starts_inside_a_character(spark):
     passage = _words(random.Random(6), 200)[:399]
     rows = repeats.remove_repeats(_docs(spark, [(1, "ab\u00e9" + passage + "\u00e9"), (2, "cd\u0129" + passage + "\u20ac")])).collect()

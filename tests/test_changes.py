@@ -2,15 +2,16 @@
 
 import datetime as dt
 import random
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from possum import schemas
 from possum.operators import changes as ops
-from possum.plans import jobs
+from possum.plans import jobs, pos as pos_plan
 from possum.plans.pos import PosTables, empty_price_history
-from possum.sources.feeds import read_change_feed
+from possum.sources.feeds import read_change_feed, read_feed_tables
 
 
 def replay(orderline, orders, products, feed):
@@ -164,6 +165,17 @@ def test_validation_report_holds_the_checks(spark, sf_small):
     assert counts["domain"] == jobs.check_domains(spark, sf_small).count()
 
 
+def test_validation_report_joins_no_rows_with_their_parents(spark, sf_small, capsys):
+    feeds = read_feed_tables(spark, sf_small)
+    variants = pos_plan.row_variants(feeds)
+    for rows in variants.values():
+        rows.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert "email" not in variants["Customer"].columns
+    of_load = pos_plan.validation_report(feeds, pos_plan.classify(feeds)).collect()
+    assert Counter(of_load) == Counter(pos_plan.validation_report(feeds, variants).collect())
+
+
 def test_old_prices_derived_from_new_prices(spark):
     ts = dt.datetime(2025, 1, 1)
     d = Decimal

@@ -104,3 +104,9 @@ def test_suspicious_orders_join_orders_once_per_use(spark, sf_small):
 @pytest.mark.parametrize("name", ["product_buyers_view", "product_documents", "customer_documents", "delivery_manifests", "monthly_demand"])
 def test_arrays_are_sorted_without_comparator(spark, sf_small, name):
     assert "array_sort(" not in plan_text(getattr(jobs, name)(spark, sf_small), "extended")
+
+
+def test_monthly_demand_shuffles_lines_once_by_month(spark, sf_small):
+    text = plan_text(jobs.monthly_demand(spark, sf_small), "simple")
+    # one for the lines, one for the distinct months
+    assert len(re.findall(r"Exchange hashpartitioning\(month", text)) <= 2

@@ -225,7 +225,24 @@ def test_links_at_hand_settle_without_rounds(spark, monkeypatch):
     assert len(written) == 1
 
 
-def test_components_of_links_in_many_tasks(spark):
+def test_few_links_in_many_tasks_settle_without_rounds(spark, monkeypatch):
+    written = []
+    stored = tables.stored
+    monkeypatch.setattr(tables, "stored", lambda rows, name: written.append(name) or stored(rows, name))
+    chain = spark.createDataFrame([(k, k + 1) for k in range(300)], "a long, b long").repartition(20)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        found = tables.connected_components(chain).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert {tuple(r) for r in found} == {(k, 0) for k in range(301)}
+    assert len(written) == 1
+
+
+@pytest.mark.parametrize("links_at_once", [tables.LINKS_AT_ONCE, 50])
+def test_components_of_links_in_many_tasks(spark, monkeypatch, links_at_once):
+    monkeypatch.setattr(tables, "LINKS_AT_ONCE", links_at_once)
     rng = random.Random(8)
     links = [(rng.randrange(600), rng.randrange(600)) for _ in range(330)] + [(1000 + k, 1001 + k) for k in range(200)]
     least = {k: k for pair in links for k in pair if pair[0] != pair[1]}

@@ -240,6 +240,17 @@ def test_few_links_in_many_tasks_settle_without_rounds(spark, monkeypatch):
     assert len(written) == 1
 
 
+def test_texts_that_share_half_are_no_family(spark, monkeypatch):
+    """A chain of short texts, each half like the next, is not compared whole."""
+    words = _words(random.Random(4), 400).split(" ")  # made-up words
+    compared, classes = [], near_copies._classes
+    monkeypatch.setattr(near_copies, "_classes", lambda families, *rest: compared.append(families.count()) or classes(families, *rest))
+    rows = [(k, " ".join(words[8 * k:8 * k + 20])) for k in range(45)]
+    got = near_copies.near_copies(_docs(spark, rows)).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(k, k) for k in range(45)}
+    assert compared == [0]
+
+
 @pytest.mark.parametrize("links_at_once", [tables.LINKS_AT_ONCE, 50])
 def test_components_of_links_in_many_tasks(spark, monkeypatch, links_at_once):
     monkeypatch.setattr(tables, "LINKS_AT_ONCE", links_at_once)
